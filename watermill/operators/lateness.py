@@ -15,6 +15,8 @@ backtests history and drives the micro-batches of the streaming jobs.
 
 Input frames carry ``seq`` (arrival order, numeric, unique after de-duplication) and ``t``
 (event time in ms); ``keys`` name independent streams (a topic, a producer run, a setting).
+Settings are constants (``WindowSettings``) or per-row columns (``SettingColumns``); per-row
+setting columns must be among the ``keys``, so that every grouping carries them along.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 from watermill.functions.timefmt import from_millis, window_start_ms
 from watermill.operators.scan import Scan, running
 from watermill.operators.windows import floor_div
-from watermill.settings import WindowSettings
+from watermill.settings import SettingColumns, WindowSettings
+
+Settings = WindowSettings | SettingColumns
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 # Stands for "no watermark yet" in level arithmetic; far below any real window index.
@@ -42,19 +46,20 @@ def with_max_before(df: DataFrame, *, order: str = "seq", t: str = "t", out: str
     return running(df, order, [Scan(out, t, "max", inclusive=False)], keys, blocks=blocks, dedupe_order=dedupe)
 
 
-def classify(df: DataFrame, st: WindowSettings, *, t: str = "t", m: str = "M") -> DataFrame:
+def classify(df: DataFrame, st: Settings, *, t: str = "t", m: str = "M") -> DataFrame:
     """Add window bounds (``w_start``, ``w_end`` in ms) and ``status`` from ``M`` and the window end."""
-    start = window_start_ms(F.col(t), st.size_ms)
-    out = df.withColumn("w_start", start).withColumn("w_end", F.col("w_start") + F.lit(st.size_ms))
-    close = F.col("w_end") + F.lit(st.delay_ms)
-    expire = close + F.lit(st.lateness_ms)
+    size, delay, lateness = st.columns()
+    tc = F.col(t)
+    out = df.withColumn("w_start", tc - F.pmod(tc, size)).withColumn("w_end", F.col("w_start") + size)
+    close = F.col("w_end") + delay
+    expire = close + lateness
     status = (F.when(F.col(m).isNull() | (F.col(m) < close), F.lit(ON_TIME))
               .when(F.col(m) < expire, F.lit(LATE))
               .otherwise(F.lit(DROPPED)))
     return out.withColumn("status", status)
 
 
-def statuses(df: DataFrame, st: WindowSettings, *, keys: tuple[str, ...] | list[str] = (),
+def statuses(df: DataFrame, st: Settings, *, keys: tuple[str, ...] | list[str] = (),
              order: str = "seq", blocks: int | None = None) -> DataFrame:
     """Watermark then status for every counted arrival (``seq``, ``t`` and ``keys`` required)."""
     return classify(with_max_before(df, order=order, keys=keys, blocks=blocks), st)
@@ -75,7 +80,7 @@ def window_tallies(status_df: DataFrame, keys: tuple[str, ...] | list[str] = ())
     )
 
 
-def on_time_closings(status_df: DataFrame, st: WindowSettings, keys: tuple[str, ...] | list[str] = (),
+def on_time_closings(status_df: DataFrame, st: Settings, keys: tuple[str, ...] | list[str] = (),
                      tallies: DataFrame | None = None, blocks: int | None = None) -> DataFrame:
     """On-time firings: per window with on-time events, the arrival that closed it.
 
@@ -89,11 +94,11 @@ def on_time_closings(status_df: DataFrame, st: WindowSettings, keys: tuple[str,
     the window's index -- a running max over the union of both small tables.
     """
     keys = list(keys)
-    size, delay = st.size_ms, st.delay_ms
+    size, delay, _ = st.columns()
     tallies = tallies if tallies is not None else window_tallies(status_df, keys)
     m, t = F.col("M"), F.col("t")
-    level_after = floor_div(F.greatest(m, t) - F.lit(delay), size)
-    level_before = F.coalesce(floor_div(m - F.lit(delay), size), F.lit(_NO_LEVEL))
+    level_after = floor_div(F.greatest(m, t) - delay, size)
+    level_before = F.coalesce(floor_div(m - delay, size), F.lit(_NO_LEVEL))
     raises = (status_df.select(*keys, "seq", "t", level_before.alias("lb"), level_after.alias("la"))
               .where(F.col("la") > F.col("lb"))
               .select(*keys, (F.col("lb") * 2).alias("_ord"), F.col("seq").alias("r_seq"),
@@ -127,7 +132,7 @@ def late_firings(status_df: DataFrame, tallies: DataFrame, keys: tuple[str, ...]
                     F.col("seq").alias("fired_seq")))
 
 
-def firings(status_df: DataFrame, st: WindowSettings, keys: tuple[str, ...] | list[str] = (),
+def firings(status_df: DataFrame, st: Settings, keys: tuple[str, ...] | list[str] = (),
             blocks: int | None = None) -> DataFrame:
     """The full firing log: ``keys, w_start, w_end, event_count, firing, fired_seq``."""
     keys = list(keys)
@@ -146,7 +151,7 @@ def last_time(status_df: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> D
     return status_df.groupBy(*keys).agg(F.max("t").alias("_t_end"))
 
 
-def settled_counts(status_df: DataFrame, st: WindowSettings, keys: tuple[str, ...] | list[str] = (),
+def settled_counts(status_df: DataFrame, st: Settings, keys: tuple[str, ...] | list[str] = (),
                    flush: bool = False) -> DataFrame:
     """Settled count per window (on-time plus late events).
 
@@ -160,7 +165,7 @@ def settled_counts(status_df: DataFrame, st: WindowSettings, keys: tuple[str, ..
     tallies = tallies.where(F.col("event_count") > 0)
     if flush:
         return tallies.drop("dropped")
-    close = F.col("w_end") + F.lit(st.delay_ms)
+    close = F.col("w_end") + st.columns()[1]
     if keys:
         ends = last_time(status_df, keys)
         fired = tallies.join(ends, keys, "left").where(

@@ -81,7 +81,7 @@ def block_column(df: DataFrame, order: str, blocks: int | None = None, *, block_
 
 def running(
     df: DataFrame,
-    order: str,
+    order: str | list[str] | tuple[str, ...],
     scans: list[Scan],
     keys: tuple[str, ...] | list[str] = (),
     *,
@@ -90,19 +90,33 @@ def running(
 ) -> DataFrame:
     """Add running aggregates along ``order`` (ascending), restarted per ``keys``.
 
-    ``order`` must be numeric.  Rows that tie on ``order`` are scanned in an arbitrary order,
-    so callers make the order unique where ties matter.  With ``dedupe_order`` rows that
-    repeat an ``order`` value within a key are treated as copies of one row and kept once.
+    ``order`` is one column or several (compared left to right); the first must be numeric
+    or a timestamp, since blocks are cut on it.  Rows that tie on the whole order are scanned
+    in an arbitrary order, so callers make the order unique where ties matter.  With
+    ``dedupe_order`` rows that repeat the whole order within a key are treated as copies of
+    one row and kept once.
     """
     keys = list(keys)
+    order_cols = [order] if isinstance(order, str) else list(order)
     blk = "_block"
-    base = block_column(df, order, blocks, block_col=blk)
+    lead = order_cols[0]
+    if dict(df.dtypes)[lead].startswith("timestamp"):
+        df = df.withColumn("_lead_order", F.unix_micros(F.col(lead)))
+        lead = "_lead_order"
+    base = block_column(df, lead, blocks, block_col=blk)
+    if lead == "_lead_order":
+        base = base.drop(lead)
     data = base
     part = [*keys, blk]
-    w = Window.partitionBy(*part).orderBy(F.col(order))
+    w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols])
     if dedupe_order:
-        data = data.withColumn("_prev_order", F.lag(order).over(w))
-        data = data.where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))).drop("_prev_order")
+        same = F.lit(True)
+        prevs = {"_has_prev": F.lag(F.lit(1)).over(w)}
+        for i, c in enumerate(order_cols):
+            prevs[f"_prev_{i}"] = F.lag(c).over(w)
+            same = same & F.col(f"_prev_{i}").eqNullSafe(F.col(c))
+        data = data.withColumns(prevs)
+        data = data.where(F.col("_has_prev").isNull() | ~same).drop(*prevs)
 
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

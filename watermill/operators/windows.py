@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from watermill.functions.timefmt import from_millis, millis, window_start_ms
 
 
-def floor_div(c: Column, n: int) -> Column:
-    """Exact floor division of a whole-number column by a positive integer (also below zero)."""
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
+def floor_div(c: Column, n: int | Column) -> Column:
+    """Exact floor division of a whole-number column by a positive whole number (also below zero)."""
+    d = n if isinstance(n, Column) else F.lit(n)
+    return ((c - F.pmod(c, d)) / d).cast("bigint")
 
 
 def with_millis(df: DataFrame, ts: str = "event_time", out: str = "t") -> DataFrame:

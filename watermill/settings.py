@@ -26,6 +26,12 @@ class WindowSettings:
                 lateness: float = DEFAULT_LATENESS_SECONDS) -> "WindowSettings":
         return cls(int(round(size * 1000)), int(round(delay * 1000)), int(round(lateness * 1000)))
 
+    def columns(self):
+        """S, O, L as literal columns (see ``SettingColumns`` for per-row settings)."""
+        from pyspark.sql import functions as F
+
+        return F.lit(self.size_ms), F.lit(self.delay_ms), F.lit(self.lateness_ms)
+
     def __post_init__(self) -> None:
         if self.size_ms <= 0:
             raise ValueError("window size must be positive")
@@ -57,3 +63,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@dataclass(frozen=True)
+class SettingColumns:
+    """Per-row settings: names of columns holding S, O and L in milliseconds.
+
+    Used when one pass backtests several job settings: each row carries the setting it is
+    judged under, and the setting's id is one of the stream keys.
+    """
+
+    size_ms: str = "size_ms"
+    delay_ms: str = "delay_ms"
+    lateness_ms: str = "lateness_ms"
+
+    def columns(self):
+        from pyspark.sql import functions as F
+
+        return F.col(self.size_ms), F.col(self.delay_ms), F.col(self.lateness_ms)
