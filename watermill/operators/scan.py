@@ -87,6 +87,7 @@ def running(
     *,
     blocks: int | None = None,
     dedupe_order: bool = False,
+    peers: bool = False,
 ) -> DataFrame:
     """Add running aggregates along ``order`` (ascending), restarted per ``keys``.
 
@@ -94,7 +95,8 @@ def running(
     or a timestamp, since blocks are cut on it.  Rows that tie on the whole order are scanned
     in an arbitrary order, so callers make the order unique where ties matter.  With
     ``dedupe_order`` rows that repeat the whole order within a key are treated as copies of
-    one row and kept once.
+    one row and kept once.  With ``peers`` (single order column only) inclusive scans also
+    take every row tied with the current one, like SQL's default RANGE frame.
     """
     keys = list(keys)
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -118,7 +120,10 @@ def running(
         data = data.withColumns(prevs)
         data = data.where(F.col("_has_prev").isNull() | ~same).drop(*prevs)
 
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if peers and len(order_cols) != 1:
+        raise ValueError("peers needs a single order column")
+    upto = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
+            else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local_cols = {}
     for s in scans:
