@@ -25,6 +25,7 @@ CASES = [
     ("lateness_by_hour", jobs.lateness_by_hour, sql.LATENESS_BY_HOUR_SQL),
     ("lateness_profile", jobs.lateness_profile, sql.LATENESS_PROFILE_SQL),
     ("tune_watermark_delay", jobs.tune_watermark_delay, sql.TUNE_WATERMARK_DELAY_SQL),
+    ("merge_firings_into_table", jobs.merge_firings_into_table, sql.MERGE_FIRINGS_INTO_TABLE_SQL),
 ]
 
 
@@ -33,3 +34,21 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, statement):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), duck(folder), statement)
+
+
+def test_merge_is_idempotent(spark, sf001, scratch_dir):
+    from tests.compare import rows_of
+    from watermill.sources.results_table import merge_firings, read_table
+
+    path = f"{scratch_dir}/merge-twice"
+    first = rows_of(jobs.merge_firings_into_table(spark, sf001, table_path=path))
+    log = jobs.window_firings(spark, sf001)
+    again = rows_of(merge_firings(log, path))
+    assert sorted(first) == sorted(again)
+    # An older firing of a stored window changes nothing.
+    from pyspark.sql import functions as F
+
+    older = log.where(F.col("firing") == "on_time").withColumn("event_count", F.lit(-1)).withColumn(
+        "fired_seq", F.col("fired_seq") - 1)
+    assert sorted(rows_of(merge_firings(older, path))) == sorted(first)
+    assert read_table(spark, path) is not None

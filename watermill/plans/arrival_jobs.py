@@ -221,3 +221,14 @@ def tune_watermark_delay(spark: SparkSession, folder: str, size_seconds: int = 1
     ok = shares.where(F.col("dropped_share") <= F.lit(target))
     return ok.agg(F.min("delay_seconds").cast("bigint").alias("delay_seconds"),
                   F.min_by("dropped_share", "delay_seconds").cast("double").alias("dropped_share"))
+
+
+def merge_firings_into_table(spark: SparkSession, folder: str, table_path: str | None = None,
+                             size_seconds: int = 10, delay_seconds: int = 5, lateness_seconds: int = 5) -> DataFrame:
+    """Upsert the firing log into a results table keyed by window start; returns the table."""
+    from watermill.settings import new_run_dir
+    from watermill.sources.results_table import merge_firings
+
+    path = table_path or new_run_dir(spark, "window-results")
+    log = window_firings(spark, folder, size_seconds, delay_seconds, lateness_seconds)
+    return merge_firings(log, path)

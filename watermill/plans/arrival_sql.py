@@ -119,3 +119,13 @@ d AS (SELECT range AS o FROM range(0, 3601)),
 r AS (SELECT o, (SELECT count(*) FROM s WHERE s.M IS NOT NULL AND s.M >= s.we + o * 1000 + 5000) / (SELECT count(*) FROM s) AS share
       FROM d)
 SELECT min(o)::BIGINT AS delay_seconds, arg_min(share, o)::DOUBLE AS dropped_share FROM r WHERE share <= 0.01"""
+
+MERGE_FIRINGS_INTO_TABLE_SQL = _statuses() + _TALLIES + f""",
+late AS (SELECT s.ws, s.we, coalesce(w.on_time, 0) + row_number() OVER (PARTITION BY s.ws ORDER BY s.seq) AS event_count,
+                s.seq AS fired_seq
+         FROM s JOIN w ON s.ws = w.ws WHERE s.status = 'late'),
+f AS (SELECT ws, we, on_time AS event_count, fired_seq FROM closing WHERE fired_seq IS NOT NULL
+      UNION ALL SELECT ws, we, event_count, fired_seq FROM late)
+SELECT {_ts("ws")} AS window_start, {_ts("any_value(we)")} AS window_end, arg_max(event_count, fired_seq) AS event_count,
+       max(fired_seq) AS last_fired_seq
+FROM f GROUP BY ws"""
