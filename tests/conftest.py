@@ -25,9 +25,13 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.adaptive.enabled", "true")
+        # Small blocks, so that the ordered scans run with many blocks and carries.
+        .config("spark.watermill.scanRowsPerBlock", "1000")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 

@@ -53,30 +53,51 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
     return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
 
 
-def default_blocks(df: DataFrame) -> int:
-    """Blocks per scan: the session's shuffle partition count, which a cluster sizes for its data."""
+ROWS_PER_BLOCK_CONF = "spark.watermill.scanRowsPerBlock"
+DEFAULT_ROWS_PER_BLOCK = 2_000_000
+
+
+def max_blocks(df: DataFrame) -> int:
+    """Upper bound on blocks per scan: the session's shuffle partition count, sized by the cluster for its data."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def block_column(df: DataFrame, order: str, blocks: int | None = None, *, block_col: str = "_block") -> DataFrame:
-    """Add ``block_col``: a block id that never decreases along ``order`` (quantile cut points)."""
+def rows_per_block(df: DataFrame) -> int:
+    """Target rows per block (``spark.watermill.scanRowsPerBlock``); small inputs stay in one block."""
+    return max(1, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK))))
+
+
+def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
+                 block_col: str = "_block") -> tuple[DataFrame, int]:
+    """Add ``block_col``, a block id that never decreases along ``order``; returns the frame and block count.
+
+    One aggregate pass counts the rows and takes approximate quantiles of ``order``.  The
+    number of blocks is the row count over the target rows per block, at most the shuffle
+    partition count (or exactly ``blocks`` when given); the cut points are those quantiles.
+    """
     from pyspark.ml.feature import Bucketizer
 
-    n = blocks or default_blocks(df)
-    if n <= 1:
-        return df.withColumn(block_col, F.lit(0.0))
-    probs = [i / n for i in range(1, n)]
-    accuracy = max(10_000, 20 * n)
-    row = df.select(F.percentile_approx(F.col(order), probs, accuracy).alias("q")).first()
-    cuts = sorted({float(v) for v in (row["q"] or []) if v is not None})
+    cap = blocks or max_blocks(df)
+    if cap <= 1:
+        return df.withColumn(block_col, F.lit(0.0)), 1
+    probs = [i / cap for i in range(1, cap)]
+    accuracy = max(10_000, 20 * cap)
+    row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(order), probs, accuracy).alias("q")).first()
+    n = blocks or min(cap, -(-int(row["n"]) // rows_per_block(df)))
+    if n <= 1 or not row["q"]:
+        return df.withColumn(block_col, F.lit(0.0)), 1
+    # Keep every (cap/n)-th quantile so that n blocks of about equal size remain.
+    qs = row["q"]
+    picked = [qs[int(round(k * cap / n)) - 1] for k in range(1, n)]
+    cuts = sorted({float(v) for v in picked if v is not None})
     if not cuts:
-        return df.withColumn(block_col, F.lit(0.0))
+        return df.withColumn(block_col, F.lit(0.0)), 1
     splits = [float("-inf"), *cuts, float("inf")]
     tmp = f"{block_col}_x"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=block_col, handleInvalid="keep").transform(
         df.withColumn(tmp, F.col(order).cast("double"))
     )
-    return bucketed.drop(tmp)
+    return bucketed.drop(tmp), len(splits) - 1
 
 
 def running(
@@ -105,7 +126,7 @@ def running(
     if dict(df.dtypes)[lead].startswith("timestamp"):
         df = df.withColumn("_lead_order", F.unix_micros(F.col(lead)))
         lead = "_lead_order"
-    base = block_column(df, lead, blocks, block_col=blk)
+    base, nblocks = block_column(df, lead, blocks, block_col=blk)
     if lead == "_lead_order":
         base = base.drop(lead)
     data = base
@@ -129,6 +150,12 @@ def running(
     for s in scans:
         local_cols[f"_loc_{s.out}"] = _agg(s.op, F.col(s.value)).over(upto if s.inclusive else before)
     scanned = data.withColumns(local_cols)
+    if nblocks == 1:
+        # One block holds the whole order: the local scan is the answer, no carry needed.
+        out_cols = {s.out: F.col(f"_loc_{s.out}") for s in scans}
+        if any(s.op == "sum" for s in scans):
+            out_cols.update({s.out: F.coalesce(F.col(f"_loc_{s.out}"), F.lit(0)) for s in scans if s.op == "sum"})
+        return scanned.withColumns(out_cols).drop(blk, *[f"_loc_{s.out}" for s in scans])
 
     # Copies change sums but not extremes: max/min totals come straight from the blocked
     # input, partially aggregated before the shuffle.

@@ -22,3 +22,18 @@ TRAILING_AGGREGATES_SQL = _COUNTED + """
 SELECT x.seq, count(*) AS trailing_count, count(DISTINCT y.user_id) AS trailing_users,
        make_timestamp(min(y.t) * 1000) AS oldest_time
 FROM c x JOIN c y ON y.t > x.t - 1800000 AND y.t <= x.t GROUP BY x.seq"""
+
+_ACCEPTED = _COUNTED + """,
+m AS (SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS M FROM c),
+acc AS (SELECT * FROM m WHERE M IS NULL OR t >= M - 5000)"""
+
+TRAILING_COUNT_STREAM_SQL = _ACCEPTED + """
+SELECT seq, trailing_count FROM (
+  SELECT seq, t, count(*) OVER (ORDER BY t RANGE BETWEEN 1799999 PRECEDING AND CURRENT ROW) AS trailing_count FROM acc)
+WHERE t <= (SELECT max(t) FROM c) - 5001"""
+
+TRAILING_COUNT_BY_USER_STREAM_SQL = _ACCEPTED + """
+SELECT seq, user_id, trailing_count FROM (
+  SELECT seq, t, user_id, count(*) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 1799999 PRECEDING AND CURRENT ROW)
+    AS trailing_count FROM acc WHERE user_id IS NOT NULL)
+WHERE t <= (SELECT max(t) FROM c) - 5001"""
