@@ -45,10 +45,14 @@ def backtest_watermark_settings(spark: SparkSession, folder: str) -> DataFrame:
     per_window = tallies.join(ends, keys)
     fired = (F.col("late") > 0) | ((F.col("on_time") > 0) & closed)
     open_ = (F.col("on_time") > 0) & ~closed
-    return per_window.groupBy("config_id").agg(
+    per_config = per_window.groupBy("config_id").agg(
         (F.sum("on_time") + F.sum("late") + F.sum("dropped")).alias("events"),
         F.sum("on_time").alias("on_time"), F.sum("late").alias("late"), F.sum("dropped").alias("dropped"),
         F.count(F.when(fired, 1)).alias("windows_fired"), F.count(F.when(open_, 1)).alias("open_windows"))
+    # Every valid setting reports, also one whose topic holds no valid record.
+    cols = ["events", "on_time", "late", "dropped", "windows_fired", "open_windows"]
+    return valid_settings(spark, folder).select("config_id").join(per_config, "config_id", "left").select(
+        "config_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def window_counts_by_config(spark: SparkSession, folder: str) -> DataFrame:
