@@ -36,56 +36,51 @@ _ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 _MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31T23:59:59Z
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
-def decode_columns(value: Column | str) -> dict[str, Column]:
-    """Column expressions for the four event fields and ``error`` (null when valid)."""
-    raw = F.col(value) if isinstance(value, str) else value
-    v = F.try_parse_json(raw)
-    kind = F.schema_of_variant(v)
-    keys = F.json_object_keys(raw)
-    has = {f: F.array_contains(keys, F.lit(f)) for f in EVENT_FIELDS}
-    types = {f: _field_type(v, f) for f in EVENT_FIELDS}
-
-    missing = ~(has["event_id"] & has["user_id"] & has["event_type"] & has["event_time"])
+def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Decode ``value`` into the four event fields plus ``error``; bad records keep null fields.
+
+    The text is parsed once into a VARIANT (and once for its key list) in a first
+    projection; every rule then reads those columns, so no row is parsed twice.
+    """
+    keep = list(keep)
+    raw = F.col(value)
+    parsed = df.select(*keep, raw.alias("_raw"), F.try_parse_json(raw).alias("_v"),
+                       F.json_object_keys(raw).alias("_keys"))
+    v, keys = F.col("_v"), F.col("_keys")
+    typed = parsed.select(
+        *keep, "_raw", "_v", "_keys", F.schema_of_variant(v).alias("_kind"),
+        *[F.schema_of_variant(F.try_variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}") for f in EVENT_FIELDS],
+        F.try_variant_get(v, "$.event_time", "string").alias("_t_text"),
+        F.try_variant_get(v, "$.event_time", "decimal(38,9)").alias("_t_num"),
+    )
+    missing = ~(F.array_contains(keys, F.lit("event_id")) & F.array_contains(keys, F.lit("user_id"))
+                & F.array_contains(keys, F.lit("event_type")) & F.array_contains(keys, F.lit("event_time")))
     null_field = F.lit(False)
     for f in TEXT_FIELDS:
-        null_field = null_field | (types[f] != F.lit("STRING"))
-    null_field = null_field | (types["event_time"] == F.lit("VOID"))
+        null_field = null_field | (F.col(f"_t_{f}") != F.lit("STRING"))
+    null_field = null_field | (F.col("_t_event_time") == F.lit("VOID"))
     extra = F.size(keys) != F.lit(len(EVENT_FIELDS))
-
-    t_type = types["event_time"]
-    t_text = F.try_variant_get(v, "$.event_time", "string")
+    t_type, t_text, t_num = F.col("_t_event_time"), F.col("_t_text"), F.col("_t_num")
     from_text = F.when(t_text.rlike(_ISO_WITH_ZONE), F.try_to_timestamp(t_text))
-    t_num = F.try_variant_get(v, "$.event_time", "decimal(38,9)")
     num_ok = t_num.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     from_num = F.when(num_ok, F.timestamp_micros(F.floor(t_num * F.lit(1_000_000)).cast("bigint")))
     is_number = t_type.startswith("DECIMAL") | t_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     parsed_time = F.when(t_type == F.lit("STRING"), from_text).when(is_number, from_num)
-
+    rawc = F.col("_raw")
     error = (
-        F.when(raw.isNull(), F.lit("null_value"))
-        .when(F.trim(raw, F.lit(" \t\n\r")) == F.lit(""), F.lit("empty"))
+        F.when(rawc.isNull(), F.lit("null_value"))
+        .when(F.trim(rawc, F.lit(" \t\n\r")) == F.lit(""), F.lit("empty"))
         .when(v.isNull(), F.lit("bad_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        .when(~F.col("_kind").startswith("OBJECT"), F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
         .when(null_field, F.lit("null_field"))
         .when(extra, F.lit("extra_field"))
         .when(parsed_time.isNull(), F.lit("bad_time"))
     )
-    ok = error.isNull()
-    cols = {f: F.when(ok, F.try_variant_get(v, f"$.{f}", "string")) for f in TEXT_FIELDS}
-    cols["event_time"] = F.when(ok, floor_to_millis(parsed_time))
-    cols["error"] = error
-    return cols
-
-
-def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Decode ``value`` into the four event fields plus ``error``; bad records keep null fields."""
-    cols = decode_columns(value)
-    return df.select(*keep, *[cols[c].alias(c) for c in (*EVENT_FIELDS, "error")])
+    judged = typed.select(*keep, "_v", error.alias("error"), parsed_time.alias("_time"))
+    ok = F.col("error").isNull()
+    fields = [F.when(ok, F.try_variant_get(F.col("_v"), f"$.{f}", "string")).alias(f) for f in TEXT_FIELDS]
+    return judged.select(*keep, *fields, F.when(ok, floor_to_millis(F.col("_time"))).alias("event_time"), "error")
 
 
 def fail_on_error(df: DataFrame, error: str = "error", where: Column | None = None) -> DataFrame:

@@ -67,6 +67,11 @@ def rows_per_block(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK))))
 
 
+def blocks_for(df: DataFrame, rows: int) -> int | None:
+    """Block count for an input of known size: one block when it fits, else let the scan decide."""
+    return 1 if rows <= rows_per_block(df) else None
+
+
 def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
                  block_col: str = "_block") -> tuple[DataFrame, int]:
     """Add ``block_col``, a block id that never decreases along ``order``; returns the frame and block count.

@@ -15,7 +15,7 @@ from watermill.operators import lateness as lt
 from watermill.operators.windows import assign_windows as add_windows
 from watermill.operators.windows import tumbling_counts as count_windows
 from watermill.operators.windows import with_millis
-from watermill.settings import WindowSettings
+from watermill.settings import WindowSettings, materialize
 from watermill.sources.tables import arrivals, unique_arrivals
 
 
@@ -25,9 +25,14 @@ def counted_arrivals(spark: SparkSession, folder: str, columns: tuple[str, ...]
     return with_millis(df)
 
 
-def arrival_statuses(spark: SparkSession, folder: str, st: WindowSettings, columns: tuple[str, ...] = ()) -> DataFrame:
-    """Counted arrivals, copies removed, with ``M``, window bounds and ``status``."""
-    return lt.statuses(counted_arrivals(spark, folder, columns), st)
+def arrival_statuses(spark: SparkSession, folder: str, st: WindowSettings, columns: tuple[str, ...] = (),
+                     *, shared: bool = False) -> DataFrame:
+    """Counted arrivals, copies removed, with ``M``, window bounds and ``status``.
+
+    With ``shared`` the table is written once (checkpoint) because several consumers read it.
+    """
+    status = lt.statuses(counted_arrivals(spark, folder, columns), st)
+    return materialize(status) if shared else status
 
 
 def event_time_millis(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +73,7 @@ def on_time_firings(spark: SparkSession, folder: str, size_seconds: int = 10, de
                     lateness_seconds: int = 5) -> DataFrame:
     """One firing per closed window with its on-time count and the arrival that closed it."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    fired = lt.on_time_closings(arrival_statuses(spark, folder, st), st)
+    fired = lt.on_time_closings(arrival_statuses(spark, folder, st, shared=True), st)
     return lt.with_bounds(fired).select("window_start", "window_end", F.col("on_time").alias("event_count"), "fired_seq")
 
 
@@ -76,7 +81,7 @@ def window_firings(spark: SparkSession, folder: str, size_seconds: int = 10, del
                    lateness_seconds: int = 5) -> DataFrame:
     """The full firing log: on-time firings and one cumulative correction per late event."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    log = lt.firings(arrival_statuses(spark, folder, st), st)
+    log = lt.firings(arrival_statuses(spark, folder, st, shared=True), st)
     return lt.with_bounds(log).select("window_start", "window_end", "event_count", "firing", "fired_seq")
 
 
@@ -84,7 +89,7 @@ def final_counts(spark: SparkSession, folder: str, size_seconds: int = 10, delay
                  lateness_seconds: int = 5, flush: bool = False) -> DataFrame:
     """Settled count of every window that fired (its last firing); dropped events never count."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    settled = lt.settled_counts(arrival_statuses(spark, folder, st), st, flush=flush)
+    settled = lt.settled_counts(arrival_statuses(spark, folder, st, shared=not flush), st, flush=flush)
     return lt.with_bounds(settled).select("window_start", "window_end", "event_count")
 
 
@@ -131,7 +136,7 @@ def firing_delay(spark: SparkSession, folder: str, size_seconds: int = 10, delay
                  lateness_seconds: int = 5) -> DataFrame:
     """Event time that passed after each window's end before the arrival that closed it."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    fired = lt.on_time_closings(arrival_statuses(spark, folder, st), st)
+    fired = lt.on_time_closings(arrival_statuses(spark, folder, st, shared=True), st)
     return lt.with_bounds(fired).select("window_start", "window_end", "fired_seq",
                                         (F.col("closing_t") - F.col("w_end")).alias("delay_ms"))
 

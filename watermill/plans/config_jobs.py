@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watermill.operators import lateness as lt
 from watermill.plans.producer_jobs import resolve_job_configs
 from watermill.plans.topic_jobs import ARRIVAL_ORDER, decoded_records, ordered_valid_events
-from watermill.settings import SettingColumns
+from watermill.settings import SettingColumns, materialize
 from watermill.sources.tables import messages, unique_messages
 
 SETTING_KEYS = ["config_id", "size_ms", "delay_ms", "lateness_ms"]
@@ -32,7 +32,7 @@ def setting_statuses(spark: SparkSession, folder: str) -> DataFrame:
     df = unique_messages(messages(spark, folder, ["topic", *ARRIVAL_ORDER, "value"]))
     events = ordered_valid_events(decoded_records(df, ["topic", *ARRIVAL_ORDER]), keys=["topic"])
     paired = events.join(valid_settings(spark, folder), "topic")
-    return lt.classify(paired, SettingColumns())
+    return materialize(lt.classify(paired, SettingColumns()))
 
 
 def backtest_watermark_settings(spark: SparkSession, folder: str) -> DataFrame:

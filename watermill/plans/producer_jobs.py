@@ -10,7 +10,7 @@ from watermill.functions.codec import encode_value
 from watermill.operators import lateness as lt
 from watermill.operators import replay as rp
 from watermill.settings import (DEFAULT_LATENESS_SECONDS, DEFAULT_WATERMARK_SECONDS, WindowSettings,
-                                new_run_dir)
+                                materialize, new_run_dir)
 from watermill.sources.tables import table
 
 
@@ -83,7 +83,7 @@ def scenario_backtest(spark: SparkSession, folder: str, seed: int = 42, size_sec
                       delay_seconds: int = 5, lateness_seconds: int = 5) -> DataFrame:
     """Every accepted run replayed through the window job on its own: its firing log."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    status = _run_statuses(sent_events(spark, folder, seed), st)
+    status = materialize(_run_statuses(sent_events(spark, folder, seed), st))
     log = lt.with_bounds(lt.firings(status, st, keys=["run_id"]))
     return log.select("run_id", "window_start", "window_end", "event_count", "firing",
                       F.col("fired_seq").cast("int").alias("cause_index"))

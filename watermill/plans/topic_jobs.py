@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watermill.functions.codec import decode_columns, encode_value, fail_on_error
+from watermill.functions.codec import decode_flagged, encode_value, fail_on_error
 from watermill.functions.timefmt import millis
 from watermill.operators import lateness as lt
 from watermill.operators.scan import Scan, running
 from watermill.plans.arrival_jobs import summary_line
-from watermill.settings import WindowSettings, new_run_dir
+from watermill.settings import WindowSettings, materialize, new_run_dir
 from watermill.sources.tables import arrivals, messages, topic_records, unique_arrivals, unique_messages
 from watermill.sources.topic import read_values, write_lines
 
@@ -50,8 +50,7 @@ def topic_arrival_order(spark: SparkSession, folder: str, topic: str = "events")
 
 def decoded_records(df: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
     """Decode ``value`` into the event fields and ``error``, keeping ``keep`` columns."""
-    cols = decode_columns("value")
-    return df.select(*keep, *[cols[c].alias(c) for c in ("event_id", "user_id", "event_type", "event_time", "error")])
+    return decode_flagged(df, "value", keep)
 
 
 def decode_events_flagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +133,7 @@ def ordered_valid_events(df: DataFrame, keys: tuple[str, ...] | list[str] = ())
 
 
 def _firing_log(events: DataFrame, st: WindowSettings) -> DataFrame:
-    status = lt.classify(events, st)
+    status = materialize(lt.classify(events, st))
     log = lt.firings(status, st)
     causes = status.select(F.col("seq").alias("fired_seq"), F.col("partition").alias("cause_partition"),
                            F.col("offset").alias("cause_offset"))
@@ -168,8 +167,7 @@ def window_count_job_quarantine(spark: SparkSession, folder: str, topic: str = "
     """The window job with invalid records set aside in a quarantine table instead of failing."""
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
     df = unique_messages(topic_records(messages(spark, folder, ["topic", *ARRIVAL_ORDER, "value"]), topic))
-    cols = decode_columns("value")
-    decoded = df.select("topic", *ARRIVAL_ORDER, "value",
-                        *[cols[c].alias(c) for c in ("event_id", "user_id", "event_type", "event_time", "error")])
+    decoded = materialize(
+        decode_flagged(df.withColumn("_value", F.col("value")), "_value", ["topic", *ARRIVAL_ORDER, "value"]))
     quarantine(decoded).write.mode("overwrite").parquet(quarantine_dir or new_run_dir(spark, "quarantine"))
     return _firing_log(ordered_valid_events(decoded.drop("value", "topic")), st)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watermill.operators import trailing as tr
 from watermill.plans.arrival_jobs import counted_arrivals
+from watermill.settings import materialize
 from watermill.sources.tables import unique_arrivals
 
 MINUTE_MS = 60_000
@@ -33,5 +34,5 @@ def trailing_count_by_user(spark: SparkSession, folder: str, span_minutes: float
 
 def trailing_aggregates(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
     """For every event: events, distinct users and the oldest event time in its trailing 30 minutes."""
-    df = unique_arrivals(counted_arrivals(spark, folder, ("user_id",)))
+    df = materialize(unique_arrivals(counted_arrivals(spark, folder, ("user_id",))))
     return tr.trailing_aggregates(df, int(span_minutes * MINUTE_MS))

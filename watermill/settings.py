@@ -81,3 +81,16 @@ class SettingColumns:
         from pyspark.sql import functions as F
 
         return F.col(self.size_ms), F.col(self.delay_ms), F.col(self.lateness_ms)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the cluster's checkpoint folder.
+
+    Used where one expensive intermediate (an ordered scan, a decode) feeds several
+    consumers; they then read the written rows instead of recomputing the scan, and a lost
+    executor costs a re-read, not a recomputation from the source.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

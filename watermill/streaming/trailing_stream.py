@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from watermill.functions.timefmt import millis
 from watermill.operators import lateness as lt
+from watermill.operators.scan import blocks_for
 from watermill.operators.trailing import THIRTY_MINUTES_MS, trailing_count
 from watermill.settings import DEFAULT_WATERMARK_SECONDS, new_run_dir
 from watermill.streaming.batches import BatchStore, run_until_caught_up
@@ -39,12 +40,14 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
     rows = batch.where(F.col("t").isNotNull())
     if last0 is not None:
         rows = rows.where(F.col("seq") > F.lit(last0))
-    rows = lt.with_max_before(rows)
+    sized = rows.persist()
+    agg = sized.agg(F.max("t").alias("m"), F.max("seq").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    blocks = blocks_for(sized, agg["n"])
+    rows = lt.with_max_before(sized, blocks=blocks)
     if m0 is not None:
         rows = rows.withColumn("M", F.greatest(F.col("M"), F.lit(m0)))
     rows = rows.persist()
     try:
-        agg = rows.agg(F.max("t").alias("m"), F.max("seq").alias("s")).first()
         m1 = max([v for v in (m0, agg["m"]) if v is not None], default=None)
         last1 = max([v for v in (last0, agg["s"]) if v is not None], default=None)
         accepted = rows.where(F.col("M").isNull() | (F.col("t") >= F.col("M") - F.lit(delay_ms)))
@@ -55,7 +58,8 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         wm = None if m1 is None else m1 - delay_ms - 1
         due = (F.lit(False) if wm is None else (F.col("t") <= F.lit(wm)))
         keys = ["user_id"] if by_user else []
-        counted = trailing_count(events.select("seq", "t", *keys), span_ms, keys=keys)
+        counted = trailing_count(events.select("seq", "t", *keys), span_ms, keys=keys,
+                                 blocks=blocks_for(events, events.count()))
         fresh = events.where(~F.col("emitted") & due).select("seq")
         out = fresh.join(counted, "seq").select("seq", *keys, "trailing_count")
         store.write(out, "counts", batch_id)
@@ -66,6 +70,7 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         events.unpersist()
     finally:
         rows.unpersist()
+        sized.unpersist()
 
 
 def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: float, by_user: bool,
