@@ -55,13 +55,21 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
 
 ROWS_PER_BLOCK_CONF = "spark.watermill.scanRowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
+# Below this many rows per block, spreading over more tasks costs more than it saves.
+MIN_ROWS_PER_BLOCK = 10_000
+# Blocks per shuffle partition at most: bounds the carry table and the quantile sketch.
+BLOCKS_PER_PARTITION = 16
 
 
-def max_blocks(df: DataFrame) -> int:
-    """Upper bound on blocks per scan: the session's shuffle partition count, sized by the cluster for its data."""
+def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def max_blocks(df: DataFrame) -> int:
+    """Upper bound on blocks per scan, a small multiple of the shuffle partition count the cluster sizes for its data."""
+    return shuffle_partitions(df) * BLOCKS_PER_PARTITION
+
+
 def rows_per_block(df: DataFrame) -> int:
     """Target rows per block (``spark.watermill.scanRowsPerBlock``); small inputs stay in one block."""
     return max(1, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK))))
@@ -72,37 +80,48 @@ def blocks_for(df: DataFrame, rows: int) -> int | None:
     return 1 if rows <= rows_per_block(df) else None
 
 
-def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
-                 block_col: str = "_block") -> tuple[DataFrame, int]:
-    """Add ``block_col``, a block id that never decreases along ``order``; returns the frame and block count.
+def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> list[float]:
+    """Block boundaries along ``order``: approximate quantiles from one aggregate pass.
 
-    One aggregate pass counts the rows and takes approximate quantiles of ``order``.  The
-    number of blocks is the row count over the target rows per block, at most the shuffle
-    partition count (or exactly ``blocks`` when given); the cut points are those quantiles.
+    The number of blocks is the row count over the target rows per block, and at least one
+    per shuffle partition once there are enough rows; ``blocks`` fixes it.  An empty list
+    means one block.  Callers that scan several inputs over the same domain (event time, say)
+    compute the points once on the base table and hand them to every scan.
     """
-    from pyspark.ml.feature import Bucketizer
-
     cap = blocks or max_blocks(df)
     if cap <= 1:
-        return df.withColumn(block_col, F.lit(0.0)), 1
+        return []
     probs = [i / cap for i in range(1, cap)]
     accuracy = max(10_000, 20 * cap)
     row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(order), probs, accuracy).alias("q")).first()
-    n = blocks or min(cap, -(-int(row["n"]) // rows_per_block(df)))
+    rows = int(row["n"])
+    wanted = max(-(-rows // rows_per_block(df)), min(shuffle_partitions(df), rows // MIN_ROWS_PER_BLOCK))
+    n = blocks or max(1, min(cap, wanted))
     if n <= 1 or not row["q"]:
-        return df.withColumn(block_col, F.lit(0.0)), 1
-    # Keep every (cap/n)-th quantile so that n blocks of about equal size remain.
+        return []
     qs = row["q"]
     picked = [qs[int(round(k * cap / n)) - 1] for k in range(1, n)]
-    cuts = sorted({float(v) for v in picked if v is not None})
+    return sorted({float(v) for v in picked if v is not None})
+
+
+def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
+                 block_col: str = "_block", cuts: list[float] | None = None) -> tuple[DataFrame, int]:
+    """Add ``block_col``, a block id that never decreases along ``order``; returns the frame and block count.
+
+    The boundaries are ``cuts`` when given, else ``cut_points`` of this input.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    if cuts is None:
+        cuts = cut_points(df, order, blocks)
     if not cuts:
-        return df.withColumn(block_col, F.lit(0.0)), 1
+        return df.withColumn(block_col, F.lit(0)), 1
     splits = [float("-inf"), *cuts, float("inf")]
     tmp = f"{block_col}_x"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=block_col, handleInvalid="keep").transform(
         df.withColumn(tmp, F.col(order).cast("double"))
     )
-    return bucketed.drop(tmp), len(splits) - 1
+    return bucketed.withColumn(block_col, F.col(block_col).cast("int")).drop(tmp), len(splits) - 1
 
 
 def running(
@@ -114,6 +133,7 @@ def running(
     blocks: int | None = None,
     dedupe_order: bool = False,
     peers: bool = False,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` (ascending), restarted per ``keys``.
 
@@ -121,7 +141,8 @@ def running(
     or a timestamp, since blocks are cut on it.  Rows that tie on the whole order are scanned
     in an arbitrary order, so callers make the order unique where ties matter.  With
     ``dedupe_order`` rows that repeat the whole order within a key are treated as copies of
-    one row and kept once.  With ``peers`` (single order column only) inclusive scans also
+    one row and kept once.  ``cuts`` are block boundaries along the first order column computed
+    elsewhere (see ``cut_points``).  With ``peers`` (single order column only) inclusive scans also
     take every row tied with the current one, like SQL's default RANGE frame.
     """
     keys = list(keys)
@@ -131,7 +152,7 @@ def running(
     if dict(df.dtypes)[lead].startswith("timestamp"):
         df = df.withColumn("_lead_order", F.unix_micros(F.col(lead)))
         lead = "_lead_order"
-    base, nblocks = block_column(df, lead, blocks, block_col=blk)
+    base, nblocks = block_column(df, lead, blocks, block_col=blk, cuts=cuts)
     if lead == "_lead_order":
         base = base.drop(lead)
     data = base

@@ -127,9 +127,13 @@ def summary_line(start: str = "window_start", end: str = "window_end", count: st
 
 def window_summaries(spark: SparkSession, folder: str, size_seconds: int = 10, delay_seconds: int = 5,
                      lateness_seconds: int = 5) -> DataFrame:
-    """Each settled window count rendered as the job's one-line summary."""
+    """Each settled window count rendered as the job's one-line summary, also written in full to the log."""
+    from watermill.sources.console import log_lines
+
     counts = final_counts(spark, folder, size_seconds, delay_seconds, lateness_seconds)
-    return counts.select("window_start", summary_line().alias("line"))
+    lines = materialize(counts.select("window_start", summary_line().alias("line")))
+    log_lines(lines)
+    return lines
 
 
 def firing_delay(spark: SparkSession, folder: str, size_seconds: int = 10, delay_seconds: int = 5,

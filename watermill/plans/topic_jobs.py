@@ -137,9 +137,15 @@ def _firing_log(events: DataFrame, st: WindowSettings) -> DataFrame:
     log = lt.firings(status, st)
     causes = status.select(F.col("seq").alias("fired_seq"), F.col("partition").alias("cause_partition"),
                            F.col("offset").alias("cause_offset"))
-    out = lt.with_bounds(log.join(causes, "fired_seq"))
-    return out.select("window_start", "window_end", "event_count", "firing", "cause_partition", "cause_offset",
-                      summary_line().alias("line"))
+    out = lt.with_bounds(log.join(causes, "fired_seq")).select(
+        "window_start", "window_end", "event_count", "firing", "cause_partition", "cause_offset",
+        summary_line().alias("line"))
+    # Every firing is logged as one summary line, read from the written log.
+    from watermill.sources.console import log_lines
+
+    out = materialize(out)
+    log_lines(out)
+    return out
 
 
 def window_count_job(spark: SparkSession, folder: str, topic: str = "events", size_seconds: int = 10,
