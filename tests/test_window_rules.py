@@ -80,3 +80,25 @@ def test_random_streams_match_model(spark, times, blocks, lateness):
     got_settled = {r.w_start: r.event_count for r in lt.settled_counts(status_df, st_).collect()}
     assert got_settled == settled
     status_df.unpersist()
+
+
+def test_split_blocks_keep_the_order(spark):
+    from watermill.operators.scan import Cuts, Scan, block_column, running
+
+    rows = [(i * 3 + 1, (i * 7919) % 1000) for i in range(3000)]
+    df = frame(spark, rows)
+    cuts = Cuts((1000.0, 3000.0, 6000.0), 4)
+    blocked, n = block_column(df, "seq", cuts=cuts)
+    assert n == 16
+    got = sorted((r.seq, r._block) for r in blocked.collect())
+    assert all(a[1] <= b[1] for a, b in zip(got, got[1:]))
+    assert len({b for _, b in got}) > 4
+    scanned = running(df, "seq", [Scan("m", "t", "max", inclusive=False), Scan("c", "t", "sum")], cuts=cuts)
+    want_m, want_c, best, total = {}, {}, None, 0
+    for s, t in rows:
+        want_m[s] = best
+        total += t
+        want_c[s] = total
+        best = t if best is None else max(best, t)
+    for r in scanned.collect():
+        assert r.m == want_m[r.seq] and r.c == want_c[r.seq]

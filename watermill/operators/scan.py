@@ -57,19 +57,14 @@ ROWS_PER_BLOCK_CONF = "spark.watermill.scanRowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 # Below this many rows per block, spreading over more tasks costs more than it saves.
 MIN_ROWS_PER_BLOCK = 10_000
-# Blocks per shuffle partition at most: bounds the carry table and the quantile sketch.
-BLOCKS_PER_PARTITION = 16
+# Quantile ranges taken from the sketch at most; larger inputs split each range further.
+MAX_RANGES = 4_096
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def max_blocks(df: DataFrame) -> int:
-    """Upper bound on blocks per scan, a small multiple of the shuffle partition count the cluster sizes for its data."""
-    return shuffle_partitions(df) * BLOCKS_PER_PARTITION
-
-
 def rows_per_block(df: DataFrame) -> int:
     """Target rows per block (``spark.watermill.scanRowsPerBlock``); small inputs stay in one block."""
     return max(1, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(DEFAULT_ROWS_PER_BLOCK))))
@@ -80,48 +75,83 @@ def blocks_for(df: DataFrame, rows: int) -> int | None:
     return 1 if rows <= rows_per_block(df) else None
 
 
-def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> list[float]:
-    """Block boundaries along ``order``: approximate quantiles from one aggregate pass.
+@dataclass(frozen=True)
+class Cuts:
+    """Block boundaries along an order: quantile cut points, each range split ``split`` ways evenly."""
+
+    points: tuple[float, ...] = ()
+    split: int = 1
+
+    @property
+    def blocks(self) -> int:
+        return (len(self.points) + 1) * self.split
 
-    The number of blocks is the row count over the target rows per block, and at least one
-    per shuffle partition once there are enough rows; ``blocks`` fixes it.  An empty list
-    means one block.  Callers that scan several inputs over the same domain (event time, say)
-    compute the points once on the base table and hand them to every scan.
+    def negated(self) -> "Cuts":
+        """The same boundaries for the order reversed (``-x``)."""
+        return Cuts(tuple(sorted(-p for p in self.points)), self.split)
+
+
+def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> Cuts:
+    """Block boundaries along ``order`` from one aggregate pass (row count and approximate quantiles).
+
+    The wanted block count is the row count over the target rows per block, and at least one
+    per shuffle partition once there are enough rows; ``blocks`` fixes it.  The sketch yields
+    up to four quantile ranges per shuffle partition (at most ``MAX_RANGES``), which keeps it
+    small; beyond that every range is cut into equal-width parts, so a 100-TB input still gets
+    blocks of a few million rows.
+    Callers that scan several inputs over one domain (event time, say) compute this once.
     """
-    cap = blocks or max_blocks(df)
-    if cap <= 1:
-        return []
-    probs = [i / cap for i in range(1, cap)]
-    accuracy = max(10_000, 20 * cap)
+    if blocks == 1:
+        return Cuts()
+    # A few quantile ranges per shuffle partition: a cluster sized for more data gets a finer sketch.
+    ranges = min(blocks or 4 * shuffle_partitions(df), MAX_RANGES)
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 10 * ranges)
     row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(order), probs, accuracy).alias("q")).first()
     rows = int(row["n"])
-    wanted = max(-(-rows // rows_per_block(df)), min(shuffle_partitions(df), rows // MIN_ROWS_PER_BLOCK))
-    n = blocks or max(1, min(cap, wanted))
-    if n <= 1 or not row["q"]:
-        return []
+    wanted = blocks or max(-(-rows // rows_per_block(df)), min(shuffle_partitions(df), rows // MIN_ROWS_PER_BLOCK))
+    if wanted <= 1 or not row["q"]:
+        return Cuts()
+    used = min(wanted, ranges)
     qs = row["q"]
-    picked = [qs[int(round(k * cap / n)) - 1] for k in range(1, n)]
-    return sorted({float(v) for v in picked if v is not None})
+    picked = [qs[int(round(k * ranges / used)) - 1] for k in range(1, used)]
+    points = tuple(sorted({float(v) for v in picked if v is not None}))
+    return Cuts(points, max(1, -(-wanted // (len(points) + 1))))
 
 
 def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
-                 block_col: str = "_block", cuts: list[float] | None = None) -> tuple[DataFrame, int]:
+                 block_col: str = "_block", cuts: Cuts | None = None) -> tuple[DataFrame, int]:
     """Add ``block_col``, a block id that never decreases along ``order``; returns the frame and block count.
 
-    The boundaries are ``cuts`` when given, else ``cut_points`` of this input.
+    The boundaries are ``cuts`` when given, else ``cut_points`` of this input.  The id is the
+    quantile range (a binary search in the JVM) times ``split`` plus the equal-width part
+    within the range; the outermost ranges are open and not split.
     """
     from pyspark.ml.feature import Bucketizer
 
     if cuts is None:
         cuts = cut_points(df, order, blocks)
-    if not cuts:
+    if not cuts.points:
         return df.withColumn(block_col, F.lit(0)), 1
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *cuts.points, float("inf")]
     tmp = f"{block_col}_x"
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=block_col, handleInvalid="keep").transform(
-        df.withColumn(tmp, F.col(order).cast("double"))
-    )
-    return bucketed.withColumn(block_col, F.col(block_col).cast("int")).drop(tmp), len(splits) - 1
+    x = F.col(tmp)
+    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{block_col}_r", handleInvalid="keep").transform(
+        df.withColumn(tmp, F.col(order).cast("double")))
+    rng = F.col(f"{block_col}_r").cast("int")
+    if cuts.split > 1 and len(cuts.points) > 1:
+        # Range i (1 .. len-1) spans [points[i-1], points[i]); split it into equal parts.
+        lows = F.array(*[F.lit(v) for v in cuts.points])
+        lo = F.try_element_at(lows, rng)
+        hi = F.try_element_at(lows, rng + 1)
+        inner = (rng >= 1) & (rng <= len(cuts.points) - 1)
+        part = F.floor((x - lo) / (hi - lo) * cuts.split).cast("int")
+        sub = F.when(inner, F.least(F.greatest(part, F.lit(0)), F.lit(cuts.split - 1))).otherwise(F.lit(0))
+        block = rng * cuts.split + sub
+    else:
+        block = rng
+    out = bucketed.withColumn(block_col, block).drop(tmp, f"{block_col}_r")
+    return out, cuts.blocks
 
 
 def running(
@@ -133,7 +163,7 @@ def running(
     blocks: int | None = None,
     dedupe_order: bool = False,
     peers: bool = False,
-    cuts: list[float] | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` (ascending), restarted per ``keys``.
 
