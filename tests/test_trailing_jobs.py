@@ -21,3 +21,19 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, statement):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), duck(folder), statement)
+
+
+def test_trailing_sums_and_averages_brute_force(spark):
+    from watermill.operators.trailing import trailing_totals
+
+    # Made-up events: equal times, a null value, a row exactly one span earlier.
+    rows = [(1, 0, 2.0), (2, 0, None), (3, 500, 1.5), (4, 1000, 4.0), (5, 1000, -1.0), (6, 2500, 3.0), (7, 3001, None)]
+    df = spark.createDataFrame(rows, "seq bigint, t bigint, v double")
+    got = {r.seq: r for r in trailing_totals(df, 1000, ["v"], blocks=3).collect()}
+    for seq, t0, _ in rows:
+        frame = [(t, v) for _, t, v in rows if t0 - 1000 < t <= t0]
+        vals = [v for _, v in frame if v is not None]
+        r = got[seq]
+        assert r.trailing_count == len(frame)
+        assert abs(r.trailing_sum_v - sum(vals)) < 1e-9
+        assert (r.trailing_avg_v is None) if not vals else abs(r.trailing_avg_v - sum(vals) / len(vals)) < 1e-9
