@@ -1,9 +1,10 @@
 """Backtests of stored window-job settings on the recorded topics.
 
 The watermark ``M`` depends only on a topic's arrival order, not on a setting, so it is
-computed once per topic; each valid setting of that topic then judges the same events.  The
-settings table is small and fixed (one row per stored setting), so every event is paired
-with the settings of its own topic through an equi-join on ``topic``.
+computed once per topic and written once; each valid setting of that topic then judges the
+same events.  The settings table is small and fixed (one row per stored setting), so every
+event is paired with the settings of its own topic through an equi-join on ``topic``; the
+pairs are never written, only aggregated (partially, before any shuffle) into window tallies.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ def setting_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid record of every topic, judged under each valid setting of its topic."""
     df = unique_messages(messages(spark, folder, ["topic", *ARRIVAL_ORDER, "value"]))
     events = ordered_valid_events(decoded_records(df, ["topic", *ARRIVAL_ORDER]), keys=["topic"])
+    # The ordered events are written once (one row per record); the pairing with settings
+    # stays lazy, since every consumer aggregates it right away.
+    events = materialize(events.select("topic", "seq", "t", "M"))
     paired = events.join(valid_settings(spark, folder), "topic")
-    return materialize(lt.classify(paired, SettingColumns()))
+    return lt.classify(paired, SettingColumns())
 
 
 def backtest_watermark_settings(spark: SparkSession, folder: str) -> DataFrame:
