@@ -28,11 +28,8 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
                   by_user: bool) -> None:
     """Advance the trailing-count stream by one micro-batch (``seq``, ``t``, ``user_id``)."""
     spark = batch.sparkSession
-    meta = store.latest_before(spark, META, batch_id)
-    m0 = last0 = None
-    if meta is not None:
-        r = meta.first()
-        m0, last0 = r["m"], r["last_seq"]
+    meta = store.position_before(spark, META, batch_id) or {}
+    m0, last0 = meta.get("m"), meta.get("last_seq")
     buffer = store.latest_before(spark, BUFFER, batch_id)
     if buffer is None:
         buffer = spark.createDataFrame([], "seq bigint, t bigint, user_id string, emitted boolean")
@@ -66,7 +63,7 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         keep = F.lit(True) if wm is None else (F.col("t") > F.lit(wm - span_ms))
         nxt = events.where(keep).select("seq", "t", "user_id", (F.col("emitted") | due).alias("emitted"))
         store.write(nxt, BUFFER, batch_id)
-        store.write(spark.createDataFrame([(m1, last1)], "m bigint, last_seq bigint"), META, batch_id)
+        store.write_position(spark, META, batch_id, {"m": m1, "last_seq": last1})
         events.unpersist()
     finally:
         rows.unpersist()
