@@ -121,3 +121,12 @@ def test_produce_events_job(spark, sf001, scratch_dir):
     joined = out.join(events, out.msg_key == events.event_id)
     assert joined.count() == events.count()
     assert joined.where(~F.col("value").contains(F.concat(F.lit('"event_id":"'), F.col("event_id")))).count() == 0
+
+
+def test_resolution_matches_sql(spark, odd):
+    from tests.compare import assert_matches_sql, duck
+    from watermill.plans import producer_sql
+
+    con = duck(odd)
+    assert_matches_sql(jobs.resolve_producer_runs(spark, odd), con, producer_sql.RESOLVE_PRODUCER_RUNS_SQL)
+    assert_matches_sql(jobs.resolve_job_configs(spark, odd), con, producer_sql.RESOLVE_JOB_CONFIGS_SQL)

@@ -23,6 +23,12 @@ def test_stream_equals_batch(spark, sf0001, stream_job, batch_job):
     assert_same_rows(rows_of(stream_job(spark, sf0001)), rows_of(batch_job(spark, sf0001)))
 
 
+def test_final_counts_stream_matches_sql(spark, odd):
+    from watermill.plans import arrival_sql
+
+    assert_matches_sql(window_stream.stream_final_counts(spark, odd), duck(odd), arrival_sql.STREAM_FINAL_COUNTS_SQL)
+
+
 def test_final_counts_stream(spark, sf0001):
     streamed = {r.window_start: r.event_count for r in window_stream.stream_final_counts(spark, sf0001).collect()}
     settled = {r.window_start: r.event_count for r in arrival_jobs.final_counts(spark, sf0001).collect()}

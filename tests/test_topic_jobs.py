@@ -15,6 +15,10 @@ CASES = [
     ("topic_arrival_order", jobs.topic_arrival_order, sql.TOPIC_ARRIVAL_ORDER_SQL),
     ("decode_events_flagged", jobs.decode_events_flagged, sql.DECODE_EVENTS_FLAGGED_SQL),
     ("decode_error_counts", jobs.decode_error_counts, sql.DECODE_ERROR_COUNTS_SQL),
+    ("encode_events", jobs.encode_events, sql.ENCODE_EVENTS_SQL),
+    ("canonicalize_messages", jobs.canonicalize_messages, sql.CANONICALIZE_MESSAGES_SQL),
+    ("json_lines_roundtrip", jobs.json_lines_roundtrip, sql.JSON_LINES_ROUNDTRIP_SQL),
+    ("window_count_job_quarantine", jobs.window_count_job_quarantine, sql.WINDOW_COUNT_JOB_QUARANTINE_SQL),
 ]
 
 

@@ -129,3 +129,7 @@ f AS (SELECT ws, we, on_time AS event_count, fired_seq FROM closing WHERE fired_
 SELECT {_ts("ws")} AS window_start, {_ts("any_value(we)")} AS window_end, arg_max(event_count, fired_seq) AS event_count,
        max(fired_seq) AS last_fired_seq
 FROM f GROUP BY ws"""
+
+STREAM_FINAL_COUNTS_SQL = _statuses() + _TALLIES + f"""
+SELECT {_ts("ws")} AS window_start, {_ts("we")} AS window_end, on_time + late AS event_count FROM w
+WHERE on_time + late > 0 AND (SELECT max(t) FROM c) >= we + 10000"""

@@ -51,3 +51,69 @@ FROM d"""
 DECODE_ERROR_COUNTS_SQL = _DECODED + """
 SELECT topic, error, count(*) AS records, count(*) / any_value(n) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY topic) AS n FROM d) WHERE error IS NOT NULL GROUP BY topic, error"""
+
+
+def _json_text(col: str) -> str:
+    """SQL for a JSON string literal of ``col``: quote, backslash and control characters escaped."""
+    named = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
+    expr = f"replace(replace({col}, '\\', '\\\\'), '\"', '\\\"')"
+    for code in range(32):
+        esc = named.get(code, f"\\u{code:04X}")
+        expr = f"replace({expr}, chr({code}), '{esc}')"
+    return f"'\"' || {expr} || '\"'"
+
+
+def _iso(us: str) -> str:
+    """UTC ISO-8601 text of a microsecond count: no fraction when zero, else 3 or 6 digits."""
+    frac = f"((({us}) % 1000000) + 1000000) % 1000000"
+    base = f"strftime(make_timestamp({us}), '%Y-%m-%dT%H:%M:%S')"
+    return (f"{base} || CASE WHEN {frac} = 0 THEN '' WHEN {frac} % 1000 = 0 THEN '.' || lpad(CAST({frac} // 1000 AS VARCHAR), 3, '0') "
+            f"ELSE '.' || lpad(CAST({frac} AS VARCHAR), 6, '0') END || 'Z'")
+
+
+def _encoded(event_id: str, user_id: str, event_type: str, us: str) -> str:
+    return (f"'{{\"event_id\":' || {_json_text(event_id)} || ',\"user_id\":' || {_json_text(user_id)} || "
+            f"',\"event_type\":' || {_json_text(event_type)} || ',\"event_time\":\"' || {_iso(us)} || '\"}}'")
+
+
+ENCODE_EVENTS_SQL = f"""
+WITH a AS (SELECT seq, any_value(event_id) AS event_id, any_value(user_id) AS user_id, any_value(event_type) AS event_type,
+                  any_value(event_time) AS event_time FROM arrivals GROUP BY seq)
+SELECT seq, event_id AS msg_key, {_encoded("event_id", "user_id", "event_type", "epoch_us(event_time)")} AS value
+FROM a WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL"""
+
+CANONICALIZE_MESSAGES_SQL = _DECODED + f"""
+SELECT topic, partition, "offset", msg_key,
+       {_encoded("(js->>'$.event_id')", "(js->>'$.user_id')", "(js->>'$.event_type')", "ms * 1000")} AS value
+FROM d WHERE error IS NULL"""
+
+_WINDOW_JOB = _DECODED + """,
+v AS (SELECT partition, "offset", ms AS t, row_number() OVER (ORDER BY append_time, partition, "offset") AS seq
+      FROM d WHERE topic = 'events' AND error IS NULL),
+s AS (SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS M,
+             t - (((t % 10000) + 10000) % 10000) AS ws FROM v),
+st AS (SELECT *, ws + 10000 AS we,
+         CASE WHEN M IS NULL OR M < ws + 15000 THEN 'on_time' WHEN M < ws + 20000 THEN 'late' ELSE 'dropped' END AS status
+       FROM s),
+w AS (SELECT ws, we, count(*) FILTER (WHERE status = 'on_time') AS on_time FROM st GROUP BY ws, we),
+closing AS (SELECT w.ws, w.we, w.on_time, (SELECT min(seq) FROM v WHERE v.t >= w.we + 5000) AS fired_seq
+            FROM w WHERE on_time > 0),
+f AS (SELECT ws, we, on_time AS event_count, 'on_time' AS firing, fired_seq FROM closing WHERE fired_seq IS NOT NULL
+      UNION ALL
+      SELECT st.ws, st.we, coalesce(w.on_time, 0) + row_number() OVER (PARTITION BY st.ws ORDER BY st.seq), 'late', st.seq
+      FROM st JOIN w ON st.ws = w.ws WHERE st.status = 'late')"""
+
+_ISO_MS = "strftime(make_timestamp({x} * 1000), '%Y-%m-%dT%H:%M:%S') || CASE WHEN {x} % 1000 = 0 THEN '' ELSE '.' || lpad(CAST((({x} % 1000) + 1000) % 1000 AS VARCHAR), 3, '0') END || 'Z'"
+
+WINDOW_COUNT_JOB_QUARANTINE_SQL = _WINDOW_JOB + f"""
+SELECT make_timestamp(f.ws * 1000) AS window_start, make_timestamp(f.we * 1000) AS window_end, f.event_count, f.firing,
+       v.partition AS cause_partition, v."offset" AS cause_offset,
+       'Window[' || {_ISO_MS.format(x="f.ws")} || ' - ' || {_ISO_MS.format(x="f.we")} || ']: count=' || CAST(f.event_count AS VARCHAR) AS line
+FROM f JOIN v ON v.seq = f.fired_seq"""
+
+JSON_LINES_ROUNDTRIP_SQL = """
+WITH a AS (SELECT seq, any_value(event_id) AS event_id, any_value(user_id) AS user_id, any_value(event_type) AS event_type,
+                  any_value(event_time) AS event_time FROM arrivals GROUP BY seq)
+SELECT event_id, user_id, event_type,
+       make_timestamp(((epoch_us(event_time) - (((epoch_us(event_time) % 1000) + 1000) % 1000)) // 1000) * 1000) AS event_time
+FROM a WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL"""
