@@ -93,3 +93,16 @@ def test_topic_streams(spark, odd):
 def test_window_stream_job_equals_batch_job(spark, sf0001):
     assert_same_rows(rows_of(topic_stream.window_count_stream_job(spark, sf0001)),
                      rows_of(topic_jobs.window_count_job_quarantine(spark, sf0001)))
+
+
+def test_native_counts_bound_the_exact_ones(spark, sf0001):
+    from watermill.streaming import native
+
+    nat = {r.window_start: r.event_count for r in native.native_final_counts_stream(spark, sf0001).collect()}
+    exact = {r.window_start: r.event_count for r in arrival_jobs.final_counts(spark, sf0001).collect()}
+    plain = {r.window_start: r.event_count for r in arrival_jobs.tumbling_counts(spark, sf0001).collect()}
+    assert nat
+    for w, n in nat.items():
+        assert n <= plain[w]
+        if w in exact:
+            assert n >= exact[w]
