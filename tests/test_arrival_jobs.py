@@ -52,3 +52,16 @@ def test_merge_is_idempotent(spark, sf001, scratch_dir):
         "fired_seq", F.col("fired_seq") - 1)
     assert sorted(rows_of(merge_firings(older, path))) == sorted(first)
     assert read_table(spark, path) is not None
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lag_quantiles_within_rank_tolerance(spark, request, which):
+    folder = request.getfixturevalue(which)
+    lags = sorted(r.lag for r in jobs.arrival_lags(spark, folder).collect() if r.lag is not None)
+    n = len(lags)
+    got = {r.quantile: r.lag_ms for r in jobs.lateness_quantiles_approx(spark, folder).collect()}
+    assert set(got) == {0.5, 0.9, 0.99, 0.999}
+    for q, value in got.items():
+        ranks = [i + 1 for i, v in enumerate(lags) if v == value]
+        assert ranks, (q, value)
+        assert min(abs(r - q * n) for r in ranks) <= 0.001 * n + 1, (q, value)

@@ -78,3 +78,32 @@ def test_quarantine_holds_every_invalid_record(spark, odd, scratch_dir):
     q = spark.read.parquet(qdir)
     flagged = jobs.decode_events_flagged(spark, odd).where((F.col("topic") == "events") & F.col("error").isNotNull())
     assert q.count() == flagged.count()
+
+
+def test_strict_decode_of_a_clean_topic(spark, scratch_dir):
+    import datetime as dt
+
+    # Made-up records of one clean topic, in the canonical form and in valid variants.
+    values = [
+        '{"event_id":"a1","user_id":"user-1","event_type":"click","event_time":"2026-03-07T10:00:01.234Z"}',
+        '{ "event_type": "view", "event_time": "2026-03-07T13:00:02+03:00", "user_id": "user-2", "event_id": "a2" }',
+        '{"event_id":"a3","user_id":"ｕｓｅｒ-3","event_type":"VIEW\\t","event_time":1772877603.5}',
+        '{"event_id":"a4","user_id":"user-4","event_type":"click","event_time":"2026-03-07T10:00:20Z"}',
+    ]
+    t = dt.datetime(2026, 3, 7, 10, 0, 0)
+    rows = [("clean", 0, i, t + dt.timedelta(seconds=i), f"a{i + 1}", v) for i, v in enumerate(values)]
+    rows.append(rows[0])  # exported twice
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, append_time timestamp, "
+                                     "msg_key string, value string")
+    folder = f"{scratch_dir}/clean-topic"
+    df.write.mode("overwrite").parquet(f"{folder}/messages.parquet")
+    got = sorted(tuple(r) for r in jobs.decode_events_strict(spark, folder, topic="clean").collect())
+    assert got == [
+        (0, 0, "a1", "user-1", "click", dt.datetime(2026, 3, 7, 10, 0, 1, 234000)),
+        (0, 1, "a2", "user-2", "view", dt.datetime(2026, 3, 7, 10, 0, 2)),
+        (0, 2, "a3", "ｕｓｅｒ-3", "VIEW\t", dt.datetime(2026, 3, 7, 10, 0, 3, 500000)),
+        (0, 3, "a4", "user-4", "click", dt.datetime(2026, 3, 7, 10, 0, 20)),
+    ]
+    log = [tuple(r) for r in jobs.window_count_job(spark, folder, topic="clean").collect()]
+    assert log == [(dt.datetime(2026, 3, 7, 10, 0), dt.datetime(2026, 3, 7, 10, 0, 10), 3, "on_time", 0, 3,
+                    "Window[2026-03-07T10:00:00Z - 2026-03-07T10:00:10Z]: count=3")]
