@@ -30,9 +30,10 @@ def test_matches_sql(spark, request, which, name, job, statement):
 
 
 @pytest.mark.parametrize("job", [jobs.decode_events_strict, jobs.window_count_job])
-def test_strict_jobs_fail_on_invalid_records(spark, sf001, job):
+@pytest.mark.parametrize("action", ["collect", "count"])
+def test_strict_jobs_fail_on_invalid_records(spark, sf001, job, action):
     with pytest.raises(PySparkException, match="invalid event record"):
-        job(spark, sf001).collect()
+        getattr(job(spark, sf001), action)()
 
 
 def test_canonical_values_decode_to_the_same_events(spark, odd):

@@ -84,13 +84,16 @@ def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] |
 
 
 def fail_on_error(df: DataFrame, error: str = "error", where: Column | None = None) -> DataFrame:
-    """Fail the job on the first row whose ``error`` is set, as a strict decoder does."""
+    """Fail the job on the first row whose ``error`` is set, as a strict decoder does.
+
+    The check is a filter predicate: unlike a projected column it cannot be pruned away, so a
+    ``count()`` fails as surely as a ``collect()``.
+    """
     msg = F.concat(F.lit("invalid event record: "), F.col(error))
     if where is not None:
         msg = F.concat(msg, F.lit(" at "), where.cast("string"))
-    guard = F.when(F.col(error).isNotNull(), F.raise_error(msg))
-    # The guard is folded into a kept column so that column pruning cannot drop the check.
-    return df.withColumn("event_time", F.coalesce(guard.cast("timestamp"), F.col("event_time"))).drop(error)
+    guard = F.coalesce(F.when(F.col(error).isNotNull(), F.raise_error(msg)).cast("boolean"), F.lit(True))
+    return df.where(guard).drop(error)
 
 
 def encode_value(event_id: str = "event_id", user_id: str = "user_id", event_type: str = "event_type",
