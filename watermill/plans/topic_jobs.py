@@ -30,7 +30,7 @@ def read_topic(spark: SparkSession, folder: str, topic: str = "events") -> DataF
 
 
 def with_arrival_index(df: DataFrame, keys: tuple[str, ...] | list[str] = (), *, out: str = "arrival",
-                       dedupe: bool = True, extra: list[Scan] | None = None) -> DataFrame:
+                       dedupe: bool = True, extra: list[Scan] | None = None, blocks: int | None = None) -> DataFrame:
     """Add the dense 0-based position of each record in arrival order (per ``keys``).
 
     The position is a running count along ``(append_time, partition, offset)``; copies of one
@@ -38,7 +38,8 @@ def with_arrival_index(df: DataFrame, keys: tuple[str, ...] | list[str] = (), *,
     along in the same pass.
     """
     scans = [Scan("_pos", "_one", "sum"), *(extra or [])]
-    ranked = running(df.withColumn("_one", F.lit(1)), list(ARRIVAL_ORDER), scans, keys, dedupe_order=dedupe)
+    ranked = running(df.withColumn("_one", F.lit(1)), list(ARRIVAL_ORDER), scans, keys, dedupe_order=dedupe,
+                     blocks=blocks)
     return ranked.withColumn(out, F.col("_pos") - 1).drop("_pos", "_one")
 
 
