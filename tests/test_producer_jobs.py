@@ -130,3 +130,41 @@ def test_resolution_matches_sql(spark, odd):
     con = duck(odd)
     assert_matches_sql(jobs.resolve_producer_runs(spark, odd), con, producer_sql.RESOLVE_PRODUCER_RUNS_SQL)
     assert_matches_sql(jobs.resolve_job_configs(spark, odd), con, producer_sql.RESOLVE_JOB_CONFIGS_SQL)
+
+
+def _scenario(spark, mode_fn):
+    from watermill.operators import lateness as lt
+    from watermill.operators import replay as rp
+    from watermill.settings import WindowSettings
+
+    # A made-up run: 50 events, 400 ms apart, starting at 2024-01-01T00:00:00Z.
+    runs = spark.createDataFrame([(1, 50, 400, dt.datetime(2024, 1, 1))],
+                                 "run_id bigint, event_count int, interval_ms bigint, started_at timestamp")
+    sent = mode_fn(rp.generate_events(runs))
+    events = sent.select("run_id", F.col("send_index").cast("bigint").alias("seq"),
+                         F.unix_millis("event_time").alias("t"), "i")
+    st = WindowSettings(10_000, 5_000, 5_000)
+    status = lt.statuses(events, st, keys=["run_id"]).persist()
+    log = sorted((r.w_start - 1_704_067_200_000, r.event_count, r.firing, r.fired_seq)
+                 for r in lt.firings(status, st, keys=["run_id"]).collect())
+    return status, log
+
+
+def test_normal_run_scenario(spark):
+    from watermill.operators import replay as rp
+
+    status, log = _scenario(spark, rp.replay_normal)
+    offsets = sorted(r.t - 1_704_067_200_000 for r in status.collect())[:9]
+    assert offsets == [0, 200, 400, 600, 800, 1000, 1200, 2800, 3000]
+    assert log == [(0, 28, "on_time", 40)]
+
+
+def test_late_run_scenario(spark):
+    from watermill.operators import replay as rp
+
+    status, log = _scenario(spark, lambda ev: rp.replay_late(ev, p=0.0))
+    tally = {s: status.where(F.col("status") == s).count() for s in ("on_time", "late", "dropped")}
+    assert tally == {"on_time": 47, "late": 3, "dropped": 0}
+    # Held events (i = 7, 15, 23, ...) follow the 44 others; the first window fires on time at
+    # the arrival of i = 40 and is corrected by the held i = 7, 15 and 23.
+    assert log[:4] == [(0, 25, "on_time", 35), (0, 26, "late", 44), (0, 27, "late", 45), (0, 28, "late", 46)]
