@@ -106,3 +106,28 @@ def test_native_counts_bound_the_exact_ones(spark, sf0001):
         assert n <= plain[w]
         if w in exact:
             assert n >= exact[w]
+
+
+def test_trailing_aggregate_stream_with_values(spark, scratch_dir):
+    import datetime as dt
+
+    from watermill.operators.trailing import trailing_totals
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up events in two arrival files; seq 4 comes more than the delay behind and is dropped.
+    first = [(1, t0, "u1", 1.0), (2, t0 + dt.timedelta(seconds=20), "u2", 2.0), (3, t0 + dt.timedelta(seconds=40), "u1", None)]
+    second = [(4, t0 + dt.timedelta(seconds=1), "u1", 8.0), (5, t0 + dt.timedelta(seconds=50), "u1", 3.0),
+              (6, t0 + dt.timedelta(seconds=90), "u2", 4.0)]
+    schema = "seq bigint, event_time timestamp, user_id string, v double"
+    source = f"{scratch_dir}/trailing-values/source"
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    store = trailing_stream.trailing_aggregate_stream(stream, f"{scratch_dir}/trailing-values", 30_000, 5_000,
+                                                      values=("v",))
+    got = {r.seq: (r.trailing_count, r.trailing_sum_v) for r in store.read_all(spark, "counts", "seq bigint").collect()}
+    accepted = spark.createDataFrame([r for r in first + second if r[0] != 4], schema).withColumn(
+        "t", F.unix_millis("event_time"))
+    want = {r.seq: (r.trailing_count, r.trailing_sum_v) for r in trailing_totals(accepted, 30_000, ["v"]).collect()
+            if r.seq != 6}
+    assert got == want

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from watermill.functions.timefmt import millis
 from watermill.operators import lateness as lt
 from watermill.operators.scan import blocks_for
-from watermill.operators.trailing import THIRTY_MINUTES_MS, trailing_count
+from watermill.operators.trailing import THIRTY_MINUTES_MS, trailing_totals
 from watermill.settings import DEFAULT_WATERMARK_SECONDS, new_run_dir
 from watermill.streaming.batches import BatchStore, run_until_caught_up
 from watermill.streaming.window_stream import arrival_source
@@ -25,14 +25,19 @@ META, BUFFER = "state_meta", "state_events"
 
 
 def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: int, delay_ms: int,
-                  by_user: bool) -> None:
-    """Advance the trailing-count stream by one micro-batch (``seq``, ``t``, ``user_id``)."""
+                  by_user: bool, values: tuple[str, ...] = ()) -> None:
+    """Advance the trailing-aggregate stream by one micro-batch (``seq``, ``t``, ``user_id`` and ``values``).
+
+    Writes ``trailing_count`` and, per value column, ``trailing_sum_*``/``trailing_avg_*``
+    for every event that became due in this micro-batch.
+    """
     spark = batch.sparkSession
     meta = store.position_before(spark, META, batch_id) or {}
     m0, last0 = meta.get("m"), meta.get("last_seq")
     buffer = store.latest_before(spark, BUFFER, batch_id)
     if buffer is None:
-        buffer = spark.createDataFrame([], "seq bigint, t bigint, user_id string, emitted boolean")
+        extra = "".join(f", {v} double" for v in values)
+        buffer = spark.createDataFrame([], f"seq bigint, t bigint, user_id string{extra}, emitted boolean")
 
     rows = batch.where(F.col("t").isNotNull())
     if last0 is not None:
@@ -48,20 +53,21 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         m1 = max([v for v in (m0, agg["m"]) if v is not None], default=None)
         last1 = max([v for v in (last0, agg["s"]) if v is not None], default=None)
         accepted = rows.where(F.col("M").isNull() | (F.col("t") >= F.col("M") - F.lit(delay_ms)))
-        events = buffer.unionByName(accepted.select("seq", "t", "user_id", F.lit(False).alias("emitted")))
+        vals = [F.col(v).cast("double").alias(v) for v in values]
+        events = buffer.unionByName(accepted.select("seq", "t", "user_id", *vals, F.lit(False).alias("emitted")))
         if by_user:
             events = events.where(F.col("user_id").isNotNull())
         events = events.persist()
         wm = None if m1 is None else m1 - delay_ms - 1
         due = (F.lit(False) if wm is None else (F.col("t") <= F.lit(wm)))
         keys = ["user_id"] if by_user else []
-        counted = trailing_count(events.select("seq", "t", *keys), span_ms, keys=keys,
-                                 blocks=blocks_for(events, events.count()))
+        counted = trailing_totals(events.select("seq", "t", *keys, *values), span_ms, values, keys=keys,
+                                  blocks=blocks_for(events, events.count()))
         fresh = events.where(~F.col("emitted") & due).select("seq")
-        out = fresh.join(counted, "seq").select("seq", *keys, "trailing_count")
+        out = fresh.join(counted.drop(*keys), "seq").join(events.select("seq", *keys), "seq")
         store.write(out, "counts", batch_id)
         keep = F.lit(True) if wm is None else (F.col("t") > F.lit(wm - span_ms))
-        nxt = events.where(keep).select("seq", "t", "user_id", (F.col("emitted") | due).alias("emitted"))
+        nxt = events.where(keep).select("seq", "t", "user_id", *values, (F.col("emitted") | due).alias("emitted"))
         store.write(nxt, BUFFER, batch_id)
         store.write_position(spark, META, batch_id, {"m": m1, "last_seq": last1})
         events.unpersist()
@@ -70,17 +76,25 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         sized.unpersist()
 
 
-def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: float, by_user: bool,
-         work: str | None) -> DataFrame:
-    work = work or new_run_dir(spark, "trailing-stream")
+def trailing_aggregate_stream(stream: DataFrame, work: str, span_ms: int, delay_ms: int, by_user: bool = False,
+                              values: tuple[str, ...] = ()) -> BatchStore:
+    """Run trailing aggregates over a stream of events (``seq``, ``event_time``, ``user_id`` and
+    ``values``) until it has caught up; results land in the store's ``counts`` output."""
     store = BatchStore(f"{work}/out")
-    span_ms, delay_ms = int(span_minutes * 60_000), int(delay_seconds * 1000)
-    stream = arrival_source(spark, folder, work).select("seq", "user_id", millis("event_time").alias("t"))
+    events = stream.select("seq", "user_id", *values, millis("event_time").alias("t"))
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        trailing_step(df, batch_id, store, span_ms, delay_ms, by_user)
+        trailing_step(df, batch_id, store, span_ms, delay_ms, by_user, tuple(values))
+
+    run_until_caught_up(events.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
+    return store
 
-    run_until_caught_up(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
+
+def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: float, by_user: bool,
+         work: str | None) -> DataFrame:
+    work = work or new_run_dir(spark, "trailing-stream")
+    span_ms, delay_ms = int(span_minutes * 60_000), int(delay_seconds * 1000)
+    store = trailing_aggregate_stream(arrival_source(spark, folder, work), work, span_ms, delay_ms, by_user)
     schema = "seq bigint, user_id string, trailing_count bigint" if by_user else "seq bigint, trailing_count bigint"
     return store.read_all(spark, "counts", schema)
 
