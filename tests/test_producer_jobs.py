@@ -130,6 +130,7 @@ def test_resolution_matches_sql(spark, odd):
     con = duck(odd)
     assert_matches_sql(jobs.resolve_producer_runs(spark, odd), con, producer_sql.RESOLVE_PRODUCER_RUNS_SQL)
     assert_matches_sql(jobs.resolve_job_configs(spark, odd), con, producer_sql.RESOLVE_JOB_CONFIGS_SQL)
+    assert_matches_sql(jobs.replay_normal(spark, odd), con, producer_sql.REPLAY_NORMAL_SQL)
 
 
 def _scenario(spark, mode_fn):

@@ -81,6 +81,14 @@ def test_trailing_streams_match_sql(spark, sf0001):
                        trailing_sql.TRAILING_COUNT_BY_USER_STREAM_SQL)
 
 
+def test_topic_streams_match_sql(spark, odd):
+    from watermill.plans import topic_sql
+
+    con = duck(odd)
+    assert_matches_sql(topic_stream.mirror_topic_to_files(spark, odd), con, topic_sql.MIRROR_TOPIC_TO_FILES_SQL)
+    assert_matches_sql(topic_stream.stream_decode_to_table(spark, odd), con, topic_sql.STREAM_DECODE_TO_TABLE_SQL)
+
+
 def test_topic_streams(spark, odd):
     mirrored = topic_stream.mirror_topic_to_files(spark, odd)
     want = topic_jobs.read_topic(spark, odd).where(F.col("value").isNotNull()).select("value")

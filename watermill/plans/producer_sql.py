@@ -14,3 +14,9 @@ SELECT config_id, topic, window_seconds, coalesce(lateness_seconds, 5) AS latene
        coalesce(watermark_seconds, 5) AS watermark_seconds,
        window_seconds > 0 AND coalesce(lateness_seconds, 5) >= 0 AND coalesce(watermark_seconds, 5) >= 0 AS valid
 FROM job_configs"""
+
+REPLAY_NORMAL_SQL = """
+WITH r AS (SELECT run_id, coalesce(event_count, 40) AS n FROM producer_runs
+           WHERE upper(mode) IN ('NORMAL', 'OUT_OF_ORDER', 'LATE_EVENTS'))
+SELECT run_id, CAST(i AS INTEGER) AS i, CAST(i AS INTEGER) AS send_index
+FROM (SELECT run_id, unnest(range(n)) AS i FROM r)"""

@@ -117,3 +117,10 @@ WITH a AS (SELECT seq, any_value(event_id) AS event_id, any_value(user_id) AS us
 SELECT event_id, user_id, event_type,
        make_timestamp(((epoch_us(event_time) - (((epoch_us(event_time) % 1000) + 1000) % 1000)) // 1000) * 1000) AS event_time
 FROM a WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL"""
+
+MIRROR_TOPIC_TO_FILES_SQL = _RECORDS + """
+SELECT value FROM m WHERE topic = 'events' AND value IS NOT NULL"""
+
+STREAM_DECODE_TO_TABLE_SQL = """
+SELECT topic, partition, "offset", event_id, user_id, event_type, event_time
+FROM (""" + DECODE_EVENTS_FLAGGED_SQL + """) WHERE error IS NULL"""
