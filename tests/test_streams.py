@@ -57,8 +57,9 @@ def test_window_stream_restart_loses_and_repeats_nothing(spark, sf0001, scratch_
     window_stream.run_arrival_stream(spark, sf0001, st, ("on_time", "late"), work, source=source)
     second.coalesce(1).write.mode("append").parquet(source)
     store = window_stream.run_arrival_stream(spark, sf0001, st, ("on_time", "late"), work, source=source)
-    on_time = store.read_all(spark, "on_time", window_stream.OUTPUT_SCHEMAS["on_time"]).withColumn("firing", F.lit("on_time"))
-    late = store.read_all(spark, "late", window_stream.OUTPUT_SCHEMAS["late"]).withColumn("firing", F.lit("late"))
+    on_time = store.read_parts(spark, "on_time", window_stream.OUTPUT_SCHEMAS["on_time"]).withColumn(
+        "firing", F.lit("on_time"))
+    late = store.read_parts(spark, "late", window_stream.OUTPUT_SCHEMAS["late"]).withColumn("firing", F.lit("late"))
     got = window_stream.lt.with_bounds(on_time.unionByName(late)).select(
         "window_start", "window_end", "event_count", "firing", "fired_seq")
     assert_same_rows(rows_of(got), rows_of(arrival_jobs.window_firings(spark, sf0001)))
@@ -70,7 +71,7 @@ def test_retried_batch_adds_no_row(spark, sf0001, scratch_dir):
         "seq", "event_id", F.unix_millis("event_time").alias("t"))
     for _ in range(2):
         window_stream.window_step(batch, 0, WindowSettings(), store, ("status",))
-    status = store.read_all(spark, "status", window_stream.OUTPUT_SCHEMAS["status"])
+    status = store.read_parts(spark, "status", window_stream.OUTPUT_SCHEMAS["status"])
     assert status.count() == status.select("seq").distinct().count() == arrival_jobs.lateness_status(spark, sf0001).count()
 
 
