@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watermill.operators import trailing as tr
+from watermill.operators.scan import Cuts, cut_points
 from watermill.plans.arrival_jobs import counted_arrivals
 from watermill.settings import materialize
 from watermill.sources.tables import unique_arrivals
@@ -13,22 +14,32 @@ from watermill.sources.tables import unique_arrivals
 MINUTE_MS = 60_000
 
 
+def time_cuts(spark: SparkSession, folder: str) -> Cuts:
+    """Scan block boundaries in event time from a plain scan of the arrival times.
+
+    Copies of a row do not move quantiles, so the boundaries need no de-duplication shuffle.
+    """
+    return cut_points(counted_arrivals(spark, folder).select("t"), "t")
+
+
 def trailing_count_30m(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
     """For every event, the number of events in exactly the last 30 minutes of event time up to it."""
     df = unique_arrivals(counted_arrivals(spark, folder))
-    return tr.trailing_count(df, int(span_minutes * MINUTE_MS)).select("seq", "trailing_count")
+    return tr.trailing_count(df, int(span_minutes * MINUTE_MS), cuts=time_cuts(spark, folder)).select(
+        "seq", "trailing_count")
 
 
 def trailing_count_closed(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
     """The trailing count with the frame closed at its far end: an event exactly 30 minutes earlier counts."""
     df = unique_arrivals(counted_arrivals(spark, folder))
-    return tr.trailing_count(df, int(span_minutes * MINUTE_MS), closed=True).select("seq", "trailing_count")
+    return tr.trailing_count(df, int(span_minutes * MINUTE_MS), closed=True, cuts=time_cuts(spark, folder)).select(
+        "seq", "trailing_count")
 
 
 def trailing_count_by_user(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
     """For every event with a user, the same user's events in the last 30 minutes (users as exact text)."""
     df = unique_arrivals(counted_arrivals(spark, folder, ("user_id",))).where(F.col("user_id").isNotNull())
-    out = tr.trailing_count(df, int(span_minutes * MINUTE_MS), keys=["user_id"])
+    out = tr.trailing_count(df, int(span_minutes * MINUTE_MS), keys=["user_id"], cuts=time_cuts(spark, folder))
     return out.select("seq", "user_id", "trailing_count")
 
 
