@@ -28,25 +28,35 @@ def valid_settings(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("lateness_seconds") * 1000).alias("lateness_ms"))
 
 
-def setting_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid record of every topic, judged under each valid setting of its topic."""
+def ordered_topic_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records of every topic with arrival position ``seq``, ``t`` and ``M``, written once."""
     df = unique_messages(messages(spark, folder, ["topic", *ARRIVAL_ORDER, "value"]))
     events = ordered_valid_events(decoded_records(df, ["topic", *ARRIVAL_ORDER]), keys=["topic"])
+    return materialize(events.select("topic", "seq", "t", "M"))
+
+
+def topic_ends(events: DataFrame) -> DataFrame:
+    """Largest event time of each topic (a window can have closed only below it)."""
+    return events.groupBy("topic").agg(F.max("t").alias("_t_end"))
+
+
+def setting_statuses(spark: SparkSession, folder: str, events: DataFrame | None = None) -> DataFrame:
+    """Every valid record of every topic, judged under each valid setting of its topic."""
     # The ordered events are written once (one row per record); the pairing with settings
     # stays lazy, since every consumer aggregates it right away.
-    events = materialize(events.select("topic", "seq", "t", "M"))
+    events = events if events is not None else ordered_topic_events(spark, folder)
     paired = events.join(valid_settings(spark, folder), "topic")
     return lt.classify(paired, SettingColumns())
 
 
 def backtest_watermark_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid setting: events on time, late and dropped, windows fired and windows left open."""
-    status = setting_statuses(spark, folder)
+    events = ordered_topic_events(spark, folder)
+    status = setting_statuses(spark, folder, events)
     keys = ["topic", *SETTING_KEYS]
     tallies = lt.window_tallies(status, keys)
-    ends = status.groupBy(*keys).agg(F.max("t").alias("_t_end"))
     closed = F.col("_t_end") >= F.col("w_end") + F.col("delay_ms")
-    per_window = tallies.join(ends, keys)
+    per_window = tallies.join(topic_ends(events), "topic")
     fired = (F.col("late") > 0) | ((F.col("on_time") > 0) & closed)
     open_ = (F.col("on_time") > 0) & ~closed
     per_config = per_window.groupBy("config_id").agg(
@@ -61,6 +71,10 @@ def backtest_watermark_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_counts_by_config(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid setting, the settled count of every window of its topic that fired."""
-    status = setting_statuses(spark, folder)
-    settled = lt.settled_counts(status, SettingColumns(), keys=["topic", *SETTING_KEYS])
-    return lt.with_bounds(settled).select("config_id", "window_start", "window_end", "event_count")
+    events = ordered_topic_events(spark, folder)
+    st = SettingColumns()
+    tallies = lt.window_tallies(setting_statuses(spark, folder, events), ["topic", *SETTING_KEYS])
+    counted = tallies.withColumn("event_count", F.col("on_time") + F.col("late")).join(topic_ends(events), "topic")
+    fired = counted.where((F.col("late") > 0) | ((F.col("on_time") > 0)
+                                                 & (F.col("_t_end") >= F.col("w_end") + st.columns()[1])))
+    return lt.with_bounds(fired).select("config_id", "window_start", "window_end", "event_count")
