@@ -102,3 +102,24 @@ def test_split_blocks_keep_the_order(spark):
         best = t if best is None else max(best, t)
     for r in scanned.collect():
         assert r.m == want_m[r.seq] and r.c == want_c[r.seq]
+
+
+def test_hot_key_is_spread_over_blocks(spark):
+    from watermill.operators.scan import Cuts, Scan, block_column, running
+
+    # Made-up events: one user holds a third of all rows.
+    rows = [(i, (i * 37) % 500, "hot" if i % 3 == 0 else f"u{i % 50}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq bigint, t bigint, user_id string")
+    cuts = Cuts((500.0, 1000.0, 1500.0, 2000.0, 2500.0), 1)
+    blocked, _ = block_column(df, "seq", cuts=cuts)
+    hot_blocks = {r._block for r in blocked.where("user_id = 'hot'").select("_block").distinct().collect()}
+    assert len(hot_blocks) == 6
+    scanned = running(df, "seq", [Scan("n", "t", "sum"), Scan("m", "t", "max", inclusive=False)], ["user_id"],
+                      cuts=cuts)
+    totals, best = {}, {}
+    want = {}
+    for s, t, u in rows:
+        want[s] = (totals.get(u, 0) + t, best.get(u))
+        totals[u] = totals.get(u, 0) + t
+        best[u] = t if u not in best else max(best[u], t)
+    assert {r.seq: (r.n, r.m) for r in scanned.collect()} == want
