@@ -140,3 +140,27 @@ def test_trailing_aggregate_stream_with_values(spark, scratch_dir):
     want = {r.seq: (r.trailing_count, r.trailing_sum_v) for r in trailing_totals(accepted, 30_000, ["v"]).collect()
             if r.seq != 6}
     assert got == want
+
+
+def test_topic_streams_restart_lose_and_repeat_nothing(spark, sf0001, scratch_dir):
+    work = f"{scratch_dir}/topic-restart"
+    source = f"{work}/incoming"
+    df = spark.read.parquet(f"{sf0001}/messages.parquet")
+    order = ["append_time", "partition", "offset"]
+    # The first half of the arrival order lands, the streams run and stop; then the rest lands.
+    first = df.orderBy(*order).limit(df.count() // 2)
+    second = df.join(first.select(*order).distinct(), order, "left_anti")
+    first.coalesce(1).write.mode("append").parquet(source)
+    runs = []
+    for rows in (None, second):
+        if rows is not None:
+            rows.coalesce(1).write.mode("append").parquet(source)
+        runs.append((topic_stream.stream_decode_to_table(spark, sf0001, work=f"{work}/land", source=source),
+                     topic_stream.window_count_stream_job(spark, sf0001, work=f"{work}/job", source=source),
+                     topic_stream.mirror_topic_to_files(spark, sf0001, work=f"{work}/mirror", source=source)))
+    landed, log, lines = runs[-1]
+    flagged = topic_jobs.decode_events_flagged(spark, sf0001)
+    assert_same_rows(rows_of(landed), rows_of(flagged.where(F.col("error").isNull()).drop("error")))
+    assert_same_rows(rows_of(log), rows_of(topic_jobs.window_count_job_quarantine(spark, sf0001)))
+    want = topic_jobs.read_topic(spark, sf0001).where(F.col("value").isNotNull()).select("value")
+    assert_same_rows(rows_of(lines), rows_of(want))
