@@ -164,3 +164,20 @@ def test_topic_streams_restart_lose_and_repeat_nothing(spark, sf0001, scratch_di
     assert_same_rows(rows_of(log), rows_of(topic_jobs.window_count_job_quarantine(spark, sf0001)))
     want = topic_jobs.read_topic(spark, sf0001).where(F.col("value").isNotNull()).select("value")
     assert_same_rows(rows_of(lines), rows_of(want))
+
+
+def test_trailing_streams_restart(spark, sf0001, scratch_dir):
+    from watermill.plans import trailing_sql
+
+    work = f"{scratch_dir}/trailing-restart"
+    source = f"{work}/incoming"
+    first, second, _ = _stage_halves(spark, sf0001, source)
+    first.coalesce(1).write.mode("append").parquet(source)
+    trailing_stream.trailing_count_stream(spark, sf0001, work=f"{work}/all", source=source)
+    trailing_stream.trailing_count_by_user_stream(spark, sf0001, work=f"{work}/user", source=source)
+    second.coalesce(1).write.mode("append").parquet(source)
+    con = duck(sf0001)
+    assert_matches_sql(trailing_stream.trailing_count_stream(spark, sf0001, work=f"{work}/all", source=source), con,
+                       trailing_sql.TRAILING_COUNT_STREAM_SQL)
+    assert_matches_sql(trailing_stream.trailing_count_by_user_stream(spark, sf0001, work=f"{work}/user", source=source),
+                       con, trailing_sql.TRAILING_COUNT_BY_USER_STREAM_SQL)

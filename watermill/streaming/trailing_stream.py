@@ -91,22 +91,25 @@ def trailing_aggregate_stream(stream: DataFrame, work: str, span_ms: int, delay_
 
 
 def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: float, by_user: bool,
-         work: str | None) -> DataFrame:
+         work: str | None, source: str | None = None) -> DataFrame:
     work = work or new_run_dir(spark, "trailing-stream")
     span_ms, delay_ms = int(span_minutes * 60_000), int(delay_seconds * 1000)
-    store = trailing_aggregate_stream(arrival_source(spark, folder, work), work, span_ms, delay_ms, by_user)
+    store = trailing_aggregate_stream(arrival_source(spark, folder, work, source=source), work, span_ms, delay_ms,
+                                      by_user)
     schema = "seq bigint, user_id string, trailing_count bigint" if by_user else "seq bigint, trailing_count bigint"
     return store.read_all(spark, "counts", schema)
 
 
 def trailing_count_stream(spark: SparkSession, folder: str, span_minutes: float = THIRTY_MINUTES_MS / 60_000,
-                          delay_seconds: float = DEFAULT_WATERMARK_SECONDS, work: str | None = None) -> DataFrame:
+                          delay_seconds: float = DEFAULT_WATERMARK_SECONDS, work: str | None = None,
+                          source: str | None = None) -> DataFrame:
     """Trailing 30-minute count per accepted event of the live arrivals stream."""
-    return _run(spark, folder, span_minutes, delay_seconds, False, work).select("seq", "trailing_count")
+    return _run(spark, folder, span_minutes, delay_seconds, False, work, source).select("seq", "trailing_count")
 
 
 def trailing_count_by_user_stream(spark: SparkSession, folder: str, span_minutes: float = THIRTY_MINUTES_MS / 60_000,
                                   delay_seconds: float = DEFAULT_WATERMARK_SECONDS,
-                                  work: str | None = None) -> DataFrame:
+                                  work: str | None = None, source: str | None = None) -> DataFrame:
     """Per-user trailing 30-minute count per accepted event, one watermark for all users."""
-    return _run(spark, folder, span_minutes, delay_seconds, True, work).select("seq", "user_id", "trailing_count")
+    return _run(spark, folder, span_minutes, delay_seconds, True, work, source).select(
+        "seq", "user_id", "trailing_count")
