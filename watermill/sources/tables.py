@@ -30,8 +30,13 @@ def arrivals(spark: SparkSession, folder: str, columns: tuple[str, ...] | list[s
 
 
 def unique_arrivals(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``: rows that share a ``seq`` are copies of one landed row."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per ``seq``: rows that share a ``seq`` are copies of one landed row.
+
+    Copies agree in every column, so a distinct over the columns read removes them; Spark
+    runs it as a hash aggregate on the whole row (a key-only de-duplication would carry the
+    other columns through a sort-based ``first``).
+    """
+    return df.distinct()
 
 
 def messages(spark: SparkSession, folder: str, columns: tuple[str, ...] | list[str] = MESSAGE_COLUMNS) -> DataFrame:
@@ -40,8 +45,12 @@ def messages(spark: SparkSession, folder: str, columns: tuple[str, ...] | list[s
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(topic, partition, offset)``, the name of one record."""
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    """Keep one row per ``(topic, partition, offset)``, the name of one record.
+
+    Records exported twice agree in every column, so a hash distinct over the columns read
+    removes the copies.
+    """
+    return df.distinct()
 
 
 def topic_records(df: DataFrame, topic: str) -> DataFrame:
