@@ -18,7 +18,7 @@ from watermill.settings import new_run_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs.select(F.struct("*").alias("row"), "text")).where("kept").select("row.*")
+    return quality.good_texts(docs)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

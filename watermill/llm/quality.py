@@ -126,3 +126,14 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
 def judge(df: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to every row; null and empty texts fail for want of words."""
     return measures(df, text).withColumns({"base_failed": ~verdict(BASE_RULES), "kept": verdict(rules)})
+
+
+def good_texts(df: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """The rows that pass every rule, with their columns as they are.
+
+    The row number keeps Spark from moving the filter below the measures, where it would work out
+    every measure again for each rule.
+    """
+    judged = judge(df.select(F.struct("*").alias("_all"), F.col(text).alias("_text")), rules, "_text")
+    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("_row") >= 0)).select("_all.*")
