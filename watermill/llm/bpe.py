@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from watermill.llm.tokens import WHITE_SPACE, TextEncoder, id_bytes, id_lists
 # How this vocabulary cuts a lower-case text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^" + WHITE_SPACE + r"\p{L}\p{N}]+")
 WORD_END = "</w>"
-# Words remembered per task.
+# Words remembered per process.
 KNOWN_WORDS = 300_000
 # A leaf holds rank * 2^32 + place, so that the smallest leaf is the leftmost of the lowest rank.
 PLACE_BITS = 32
@@ -138,6 +139,12 @@ class WordBpe:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
+@cache
+def word_coder(vocabulary: str) -> WordBpe:
+    """The coder of a vocabulary; a Python process keeps it, with the words it knows, for all its tasks."""
+    return WordBpe(vocabulary)
+
+
 def encode_decode(df: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode every text and decode its ids again: ``key``, ``ids`` and ``decoded``.
 
@@ -146,7 +153,7 @@ def encode_decode(df: DataFrame, vocabulary: str, text: str = "text", key: str =
     """
 
     def make():
-        coder = WordBpe(vocabulary)
+        coder = word_coder(vocabulary)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             encoded = coder.encode(texts(batch, text))

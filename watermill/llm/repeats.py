@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watermill.llm.rolling import StretchHash, mix
-from watermill.llm.texts import binary_texts, map_batches, small_batches
-from watermill.settings import materialize
+from watermill.llm.texts import binary_texts, map_batches, small_batches, written
 
 LENGTH = 200
 TRIGGER = 32
@@ -104,45 +103,51 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     # Equal texts lose the same bytes, so results are kept by text, not by row.
     own = [name for name in df.columns if name not in ("n_bytes", "spans", "kept")]
-    rows = df.select(*own, F.xxhash64(body).alias("_digest"), F.octet_length(body).alias("_n_bytes"))
-    same = ["digest", "n_bytes"]
-    bodies = df.select(body.alias("text"), F.xxhash64(body).alias("digest"), F.octet_length(body).alias("n_bytes"))
-    texts = bodies.where(F.col("n_bytes") >= LENGTH)
-    found = map_batches(texts, list_phrases, "digest bigint, n_bytes int, trigger bigint, phrase bigint, n bigint")
-    triggers = found.groupBy("trigger").agg(F.sum("n").alias("n")).where("n > 1").select("trigger")
-    found = materialize(found.join(triggers, "trigger"))
-    phrases = found.groupBy("trigger", "phrase").agg(F.sum("n").alias("n"), F.min("digest").alias("speller"))
+    digest = F.xxhash64(body, F.octet_length(body)).alias("_digest")
+    texts = df.select(digest.alias("digest"), body.alias("text")).where(F.octet_length("text") >= LENGTH)
+    listed = map_batches(texts, list_phrases, "digest bigint, trigger bigint, phrase bigint")
+    triggers = listed.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
+    found = written(listed.join(triggers, "trigger"), "phrases")
+    phrases = found.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min("digest").alias("speller"))
     # Where a trigger also has a phrase that occurs once, one text spells out its repeated phrases.
     mixed = phrases.where("n = 1").select("trigger", F.lit(True).alias("mixed")).distinct()
     whole = phrases.where("n > 1").join(mixed, "trigger", "left").select("phrase", F.when(F.col("mixed"), F.col("speller")).alias("speller"), F.lit(True).alias("whole"))
-    known = materialize(found.join(whole, "phrase", "left").groupBy(*same).agg(
+    known = written(found.join(whole, "phrase", "left").groupBy("digest").agg(
         F.collect_set("trigger").alias("triggers"), F.collect_set(F.when(F.col("whole"), F.col("phrase"))).alias("phrases"),
-        F.collect_set(F.when(F.col("speller") == F.col("digest"), F.col("phrase"))).alias("spelled")))
-    strings = materialize(map_batches(texts.join(known, same), list_strings, "digest bigint, n_bytes int, string bigint, n bigint"))
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
-    singles = strings.join(repeated, "string").groupBy(*same).agg(F.collect_set("string").alias("strings"))
-    marks = known.drop("spelled").join(singles, same, "left").select(*(F.col(name).alias(f"_{name}") for name in (*same, "triggers", "phrases", "strings")))
-    marked = rows.join(marks, ["_digest", "_n_bytes"], "left").drop("_digest", "_n_bytes")
+        F.collect_set(F.when(F.col("speller") == F.col("digest"), F.col("phrase"))).alias("spelled")), "known-phrases")
+    strings = written(map_batches(texts.join(known, "digest"), list_strings, "digest bigint, string bigint"), "strings")
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    singles = strings.join(repeated, "string").groupBy("digest").agg(F.collect_set("string").alias("strings"))
+    marks = known.drop("spelled").join(singles, "digest", "left").toDF("_digest", "_triggers", "_phrases", "_strings")
+    marked = df.select(*own, digest).join(marks, "_digest", "left").drop("_digest")
     schema = ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in own)
     return map_batches(marked, lambda: cut_repeats(text, own), f"{schema}, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary")
 
 
+def twice(values: np.ndarray) -> np.ndarray:
+    """Every different value, and once more those that occur more than once: all that counting needs."""
+    different, n = np.unique(values, return_counts=True)
+    return np.concatenate([different, different[n > 1]])
+
+
 def list_phrases():
-    """Step over texts that lists their different phrases with their number."""
+    """Step over texts that lists their phrases."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, triggers, phrases, counts = [], [], [], []
+        row, triggers, phrases = [], [], []
         for i, body in enumerate(binary_texts(batch, "text")):
             parts = parse(body)
-            whole, at, n = np.unique(np.concatenate([p.phrase_hash for p in parts]), return_index=True, return_counts=True)
-            row.append(np.full(len(whole), i))
-            triggers.append(np.concatenate([p.trigger_hash for p in parts])[at])
-            phrases.append(whole)
-            counts.append(n)
-        row = pa.array(np.concatenate(row))
+            whole = np.concatenate([p.phrase_hash for p in parts])
+            order = np.argsort(whole, kind="stable")
+            # A phrase that a text repeats is listed twice, however often it occurs.
+            third = np.concatenate([[False, False], whole[order][2:] == whole[order][:-2]])[: len(order)]
+            order = order[~third]
+            row.append(np.full(len(order), i))
+            triggers.append(np.concatenate([p.trigger_hash for p in parts])[order])
+            phrases.append(whole[order])
         return pa.RecordBatch.from_arrays(
-            [batch.column("digest").take(row), batch.column("n_bytes").take(row), pa.array(np.concatenate(triggers).view(np.int64)),
-             pa.array(np.concatenate(phrases).view(np.int64)), pa.array(np.concatenate(counts))], ["digest", "n_bytes", "trigger", "phrase", "n"])
+            [batch.column("digest").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(triggers).view(np.int64)),
+             pa.array(np.concatenate(phrases).view(np.int64))], ["digest", "trigger", "phrase"])
 
     return step
 
@@ -151,25 +156,21 @@ def list_strings():
     """Step over texts that lists the strings which neither their trigger nor their phrase decides."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, strings, counts = [], [], []
+        row, strings = [], []
         known = zip(*(batch.column(c).to_pylist() for c in ("triggers", "phrases", "spelled")), strict=True)
         for i, (body, sets) in enumerate(zip(binary_texts(batch, "text"), known, strict=True)):
             triggers, phrases, spelled = map(hash_set, sets)
-            once, repeated = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            once, repeated = [], []
             for part in parse(body):
                 starts = open_strings(part, triggers, phrases)[1]
                 once.append(part.hashes(starts, starts + LENGTH))
                 starts = np.flatnonzero(np.repeat(within(part.phrase_hash, spelled), part.last - part.first + 1))
                 repeated.append(part.hashes(starts, starts + LENGTH))
-            repeated = np.unique(np.concatenate(repeated))
-            values, n = np.unique(np.concatenate([*once, repeated, repeated]), return_counts=True)
+            values = twice(np.concatenate([*once, *repeated, *repeated]))
             row.append(np.full(len(values), i))
             strings.append(values)
-            counts.append(n)
-        row = pa.array(np.concatenate(row).astype(np.int64))
         return pa.RecordBatch.from_arrays(
-            [batch.column("digest").take(row), batch.column("n_bytes").take(row), pa.array(np.concatenate(strings).view(np.int64)),
-             pa.array(np.concatenate(counts).astype(np.int64))], ["digest", "n_bytes", "string", "n"])
+            [batch.column("digest").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(strings).view(np.int64))], ["digest", "string"])
 
     return step
 

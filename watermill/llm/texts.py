@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from watermill.settings import new_run_dir
 from watermill.sources.tables import table
 
 # Rows handed to a Python task at once. Texts may be long, so batches hold few of them.
@@ -45,3 +46,13 @@ def binary_texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a column; null counts as empty."""
     return [value or "" for value in batch.column(column).to_pylist()]
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the cluster's shared storage and read it from there.
+
+    Many narrow rows take less than half the space of a checkpoint this way.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct run of characters encoded once per task.
+"""Token ids of whole texts, each distinct run of characters encoded once per process.
 
 A text is cut behind every run of characters that are not white space.  No split pattern of the
 vocabularies used here reaches over such a place, so the ids of the parts, joined, are the ids of
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow as pa
 # Unicode's White_Space characters.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 PART = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Parts remembered per task: enough for the frequent words, and a bound on memory.
+# Parts remembered per process: enough for the frequent words, and a bound on memory.
 KNOWN_PARTS = 400_000
 
 
@@ -65,8 +66,12 @@ class TextEncoder:
         return [b"".join(map(known.__getitem__, parts)) for parts in cut]
 
 
+@cache
 def library_encoder(vocabulary: str) -> TextEncoder:
-    """An encoder by the tokenizers library; ``vocabulary`` is the text of its JSON file."""
+    """An encoder by the tokenizers library; ``vocabulary`` is the text of its JSON file.
+
+    A Python process keeps it, with the parts it knows, for all its tasks.
+    """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
