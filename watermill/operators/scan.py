@@ -77,10 +77,15 @@ def blocks_for(df: DataFrame, rows: int) -> int | None:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Block boundaries along an order: quantile cut points, each range split ``split`` ways evenly."""
+    """Block boundaries along an order: quantile cut points, each range split ``split`` ways evenly.
+
+    ``low`` and ``high`` are the smallest and largest value, the outer ends of the outermost ranges.
+    """
 
     points: tuple[float, ...] = ()
     split: int = 1
+    low: float = 0.0
+    high: float = 0.0
 
     @property
     def blocks(self) -> int:
@@ -88,7 +93,7 @@ class Cuts:
 
     def negated(self) -> "Cuts":
         """The same boundaries for the order reversed (``-x``)."""
-        return Cuts(tuple(sorted(-p for p in self.points)), self.split)
+        return Cuts(tuple(sorted(-p for p in self.points)), self.split, -self.high, -self.low)
 
 
 def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> Cuts:
@@ -107,7 +112,8 @@ def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> Cuts:
     ranges = min(blocks or 4 * shuffle_partitions(df), MAX_RANGES)
     probs = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 10 * ranges)
-    row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(order), probs, accuracy).alias("q")).first()
+    row = df.select(F.count(F.lit(1)).alias("n"), F.percentile_approx(F.col(order), probs, accuracy).alias("q"),
+                    F.min(F.col(order).cast("double")).alias("low"), F.max(F.col(order).cast("double")).alias("high")).first()
     rows = int(row["n"])
     wanted = blocks or max(-(-rows // rows_per_block(df)), min(shuffle_partitions(df), rows // MIN_ROWS_PER_BLOCK))
     if wanted <= 1 or not row["q"]:
@@ -116,7 +122,7 @@ def cut_points(df: DataFrame, order: str, blocks: int | None = None) -> Cuts:
     qs = row["q"]
     picked = [qs[int(round(k * ranges / used)) - 1] for k in range(1, used)]
     points = tuple(sorted({float(v) for v in picked if v is not None}))
-    return Cuts(points, max(1, -(-wanted // (len(points) + 1))))
+    return Cuts(points, max(1, -(-wanted // (len(points) + 1))), row["low"], row["high"])
 
 
 def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
@@ -125,7 +131,7 @@ def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
 
     The boundaries are ``cuts`` when given, else ``cut_points`` of this input.  The id is the
     quantile range (a binary search in the JVM) times ``split`` plus the equal-width part
-    within the range; the outermost ranges are open and not split.
+    within the range.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -139,15 +145,12 @@ def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{block_col}_r", handleInvalid="keep").transform(
         df.withColumn(tmp, F.col(order).cast("double")))
     rng = F.col(f"{block_col}_r").cast("int")
-    if cuts.split > 1 and len(cuts.points) > 1:
-        # Range i (1 .. len-1) spans [points[i-1], points[i]); split it into equal parts.
-        lows = F.array(*[F.lit(v) for v in cuts.points])
-        lo = F.try_element_at(lows, rng)
-        hi = F.try_element_at(lows, rng + 1)
-        inner = (rng >= 1) & (rng <= len(cuts.points) - 1)
-        part = F.floor((x - lo) / (hi - lo) * cuts.split).cast("int")
-        sub = F.when(inner, F.least(F.greatest(part, F.lit(0)), F.lit(cuts.split - 1))).otherwise(F.lit(0))
-        block = rng * cuts.split + sub
+    if cuts.split > 1:
+        # Range i spans [bounds[i], bounds[i + 1]); split it into equal parts.
+        bounds = F.array(*[F.lit(v) for v in (cuts.low, *cuts.points, cuts.high)])
+        lo, hi = F.get(bounds, rng), F.get(bounds, rng + 1)
+        part = F.floor(F.coalesce(F.try_divide(x - lo, hi - lo), F.lit(0.0)) * cuts.split).cast("int")
+        block = rng * cuts.split + F.least(F.greatest(part, F.lit(0)), F.lit(cuts.split - 1))
     else:
         block = rng
     out = bucketed.withColumn(block_col, block).drop(tmp, f"{block_col}_r")
@@ -221,7 +224,12 @@ def running(
     carries = totals.select(
         *part, *[_agg(s.op, F.col(f"_tot_{s.out}")).over(carry_w).alias(f"_car_{s.out}") for s in scans]
     )
-    joined = scanned.join(carries, on=part, how="left")
+    # Null keys name a group like any other, so the carry is matched null-safely.
+    carries = carries.withColumnsRenamed({c: f"_key_{i}" for i, c in enumerate(part)})
+    same = F.lit(True)
+    for i, c in enumerate(part):
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{i}"))
+    joined = scanned.join(carries, same, "left").drop(*[f"_key_{i}" for i in range(len(part))])
     out_cols = {s.out: _combine(s.op, F.col(f"_car_{s.out}"), F.col(f"_loc_{s.out}")) for s in scans}
     drop = [blk, *[f"_loc_{s.out}" for s in scans], *[f"_car_{s.out}" for s in scans]]
     return joined.withColumns(out_cols).drop(*drop)
