@@ -91,3 +91,15 @@ def test_summary_line(spark):
     lines = [r.line for r in df.select(summary_line().alias("line")).collect()]
     assert lines == ["Window[2026-05-24T18:34:10Z - 2026-05-24T18:34:20Z]: count=12",
                      "Window[2026-05-24T18:34:10.500Z - 2026-05-24T18:34:20Z]: count=3"]
+
+
+def test_nothing_may_follow_the_object(spark):
+    from watermill.functions.codec import decode_flagged
+
+    event = '{"event_id":"a","user_id":"u","event_type":"click","event_time":"2026-03-07T10:00:01Z"}'
+    # Made up for the test: damaged records and white space of other kinds.
+    cases = {event: None, f" {event}\n": None, f"{event} garbage": "bad_json", event * 2: "bad_json", event + "}": "bad_json",
+             f"{event},{event}": "bad_json", f"{event}],[{event}": "bad_json", f'{event},"w":{event}': "bad_json",
+             event.replace("01Z", "01Z\\n"): "bad_time", "\v　": "empty"}
+    df = spark.createDataFrame([(value,) for value in cases], "value string")
+    assert {row.value: row.error for row in decode_flagged(df, "value", ["value"]).collect()} == cases

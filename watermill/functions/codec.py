@@ -31,20 +31,25 @@ ERROR_REASONS = (
 )
 
 # ISO-8601 date-time with seconds, an optional fraction and a mandatory Z or ±hh:mm zone.
-_ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-# Epoch seconds must stay within the timestamp range to be a time at all.
+_ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# Later years fit neither ISO text of four digits nor Python's datetime, so they are no valid time.
 _MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31T23:59:59Z
 
 
 def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Decode ``value`` into the four event fields plus ``error``; bad records keep null fields.
 
-    The text is parsed once into a VARIANT (and once for its key list) in a first
-    projection; every rule then reads those columns, so no row is parsed twice.
+    A first projection parses the text into a VARIANT, its key list and a check that nothing
+    follows the value; every rule then reads those columns.
     """
     keep = list(keep)
     raw = F.col(value)
-    parsed = df.select(*keep, raw.alias("_raw"), F.try_parse_json(raw).alias("_v"),
+    # The parser stops after the first value.  As the only element of an array and the only member
+    # of an object, a value cannot be followed by anything else.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    alone = listed.isNotNull() & member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    parsed = df.select(*keep, raw.alias("_raw"), F.when(alone, F.try_parse_json(raw)).alias("_v"),
                        F.json_object_keys(raw).alias("_keys"))
     v, keys = F.col("_v"), F.col("_keys")
     typed = parsed.select(
@@ -69,7 +74,7 @@ def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] |
     rawc = F.col("_raw")
     error = (
         F.when(rawc.isNull(), F.lit("null_value"))
-        .when(F.trim(rawc, F.lit(" \t\n\r")) == F.lit(""), F.lit("empty"))
+        .when(rawc.rlike(r"(?U)^\s*\z"), F.lit("empty"))
         .when(v.isNull(), F.lit("bad_json"))
         .when(~F.col("_kind").startswith("OBJECT"), F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
