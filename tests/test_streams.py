@@ -181,3 +181,21 @@ def test_trailing_streams_restart(spark, sf0001, scratch_dir):
                        trailing_sql.TRAILING_COUNT_STREAM_SQL)
     assert_matches_sql(trailing_stream.trailing_count_by_user_stream(spark, sf0001, work=f"{work}/user", source=source),
                        con, trailing_sql.TRAILING_COUNT_BY_USER_STREAM_SQL)
+
+
+def test_a_partition_that_lands_late_loses_no_record(spark, scratch_dir):
+    """Two partitions land one after the other, though their records were appended at the same hours."""
+    from watermill.streaming import topic_stream
+
+    event = '{"event_id":"%d","user_id":"u","event_type":"click","event_time":"2026-03-07T10:00:01Z"}'
+    rows = [("events", partition, offset, f"2026-03-07 {10 + offset:02d}:00:00", None, event % offset if offset % 3 else "bad")
+            for partition in (1, 0) for offset in range(6)]
+    schema = "topic string, partition int, offset bigint, append_time string, msg_key string, value string"
+    df = spark.createDataFrame(rows, schema).withColumn("append_time", F.to_timestamp("append_time"))
+    folder, source, work = f"{scratch_dir}/late-tables", f"{scratch_dir}/late-source", f"{scratch_dir}/late-work"
+    df.write.parquet(f"{folder}/messages.parquet")
+    for partition in (1, 0):
+        df.where(F.col("partition") == partition).coalesce(1).write.mode("append").parquet(source)
+        landed = topic_stream.stream_decode_to_table(spark, folder, f"{work}/landed", source)
+        lines = topic_stream.mirror_topic_to_files(spark, folder, work=f"{work}/mirror", source=source)
+    assert landed.count() == 8 and lines.count() == 12
