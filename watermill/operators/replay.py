@@ -90,7 +90,8 @@ def replay_out_of_order(events: DataFrame, seed: int = 42, p: float = REORDER_PR
     ``j`` uniform in ``0 .. buffer-1`` (``j = 0`` keeps its place) and at most ``i``; it is
     then sent just before event ``i - j``.  Sorting by ``buffer * (i - j) + (buffer - 1 - j)``
     gives the send order: a permutation in which every event is sent while it is among the
-    ``buffer`` oldest unsent, and the share of sends that skip the oldest is ``p * (buffer-1)/buffer``.
+    ``buffer`` oldest unsent, and the share of sends that skip the oldest is slightly
+    below the buffer's ``p * (buffer-1)/buffer``, since jumps can overlap.
     """
     i = F.col("i").cast("bigint")
     jumps = unit_hash(seed, "reorder", F.col("run_id"), i) < F.lit(p)

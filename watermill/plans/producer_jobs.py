@@ -101,7 +101,8 @@ def produce_events_job(spark: SparkSession, folder: str, seed: int = 42, target:
     records = sent.select("run_id", "topic", F.col("send_index").cast("int").alias("send_index"),
                           F.col("event_id").alias("msg_key"), encode_value().alias("value"))
     records.write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("run_id", "topic", "send_index", "msg_key", "value")
+    # Topics are names of folders here; the schema keeps one like "0042" text.
+    return spark.read.schema(records.schema).parquet(out).select("run_id", "topic", "send_index", "msg_key", "value")
 
 
 def resolve_job_configs(spark: SparkSession, folder: str) -> DataFrame:
