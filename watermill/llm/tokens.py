@@ -19,7 +19,7 @@ import pyarrow as pa
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 PART = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Parts remembered per process: enough for the frequent words, and a bound on memory.
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 1_200_000
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
