@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests import model
@@ -54,21 +55,27 @@ def test_replay_normal(spark, sf001):
 
 
 def test_replay_out_of_order_laws(spark, sf001):
-    skips = sends = 0
     for run_id, rows in _by_run(jobs.replay_out_of_order(spark, sf001).collect()).items():
-        n = len(rows)
-        assert sorted(r.send_index for r in rows) == list(range(n))
+        assert sorted(r.send_index for r in rows) == list(range(len(rows)))
         order = [r.i for r in sorted(rows, key=lambda r: r.send_index)]
         unsent = sorted(order)
         for i in order:
-            window = unsent[:8]
-            assert i in window
-            if len(window) == 8:
-                sends += 1
-                skips += i != window[0]
+            assert i in unsent[:8]
             unsent.remove(i)
-    share = skips / sends
-    assert abs(share - 0.25 * 7 / 8) < 0.06, share
+
+
+def test_reorder_buffer_skips_the_oldest_as_often_as_stated(spark):
+    from watermill.operators.replay import replay_out_of_order
+
+    n = 1_000_000
+    events = spark.range(n).select(F.lit(1).alias("run_id"), F.col("id").alias("i"), F.lit(n).alias("event_count"))
+    sent = replay_out_of_order(events).toPandas().sort_values("send_index")
+    assert (sent["send_index"].to_numpy() == range(n)).all()
+    order = sent["i"].to_numpy()
+    # An event skips the oldest when an older one is sent after it.
+    oldest_left = pd.Series(order[::-1]).cummin().to_numpy()[::-1]
+    share = (order[:-7] > oldest_left[:-7]).mean()
+    assert abs(share - 0.25 * 7 / 8) < 0.002, share
 
 
 def test_replay_late_laws(spark, sf001):

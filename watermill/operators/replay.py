@@ -28,6 +28,8 @@ SKEW_CYCLE = 7
 SKEW_STEP_MS = 200
 REORDER_BUFFER = 8
 REORDER_PROBABILITY = 0.25
+# Sends an event is followed for; the chance that one waits longer is below 1e-28.
+MAX_WAIT = 64
 LATE_MODULO = 8
 LATE_INDEX = 7
 LATE_PROBABILITY = 0.12
@@ -86,20 +88,25 @@ def replay_out_of_order(events: DataFrame, seed: int = 42, p: float = REORDER_PR
                         buffer: int = REORDER_BUFFER) -> DataFrame:
     """OUT_OF_ORDER: an 8-event reorder buffer that sometimes sends a random buffered event.
 
-    Closed form of the buffer: with probability ``p`` event ``i`` jumps ``j`` places ahead,
-    ``j`` uniform in ``0 .. buffer-1`` (``j = 0`` keeps its place) and at most ``i``; it is
-    then sent just before event ``i - j``.  Sorting by ``buffer * (i - j) + (buffer - 1 - j)``
-    gives the send order: a permutation in which every event is sent while it is among the
-    ``buffer`` oldest unsent, and the share of sends that skip the oldest is slightly
-    below the buffer's ``p * (buffer-1)/buffer``, since jumps can overlap.
+    At send ``s`` the buffer holds the ``buffer`` oldest unsent events in order; the pick is slot 0,
+    or with probability ``p`` any slot alike.  Event ``i`` enters the last slot at send ``i - buffer + 1``
+    and moves one slot forward whenever an earlier slot is picked, so its send follows from the picks
+    alone and every event is placed by itself, without a shuffle.  ``events`` carry ``event_count``,
+    the length of their run.
     """
-    i = F.col("i").cast("bigint")
-    jumps = unit_hash(seed, "reorder", F.col("run_id"), i) < F.lit(p)
-    pick = F.floor(unit_hash(seed, "pick", F.col("run_id"), i) * buffer).cast("bigint")
-    j = F.when(jumps, F.least(pick, i)).otherwise(F.lit(0).cast("bigint"))
-    keyed = events.withColumn("_send_key", F.lit(buffer) * (i - j) + F.lit(buffer - 1) - j).withColumn("_one", F.lit(1))
-    ranked = running(keyed, "_send_key", [Scan("_pos", "_one", "sum")], ["run_id"])
-    return ranked.withColumn("send_index", (F.col("_pos") - 1).cast("int")).drop("_send_key", "_one", "_pos")
+    i, n = F.col("i").cast("bigint"), F.col("event_count").cast("bigint")
+
+    def step(slot: Column, send: Column) -> Column:
+        u = unit_hash(seed, "pick", F.col("run_id"), send)
+        held = F.least(F.lit(buffer), n - send)
+        pick = F.when(u < p, F.floor(u / p * held)).otherwise(F.lit(0)).cast("bigint")
+        # A sent event keeps its send as -1 - send.
+        return F.when(slot < 0, slot).when(pick == slot, -1 - send).when(pick < slot, slot - 1).otherwise(slot)
+
+    first = F.greatest(i - (buffer - 1), F.lit(0).cast("bigint"))
+    slot = F.least(i, F.lit(buffer - 1).cast("bigint"))
+    sent = F.aggregate(F.sequence(first, first + (MAX_WAIT - 1)), slot, step)
+    return events.withColumn("send_index", (-1 - sent).cast("int"))
 
 
 def replay_late(events: DataFrame, seed: int = 42, p: float = LATE_PROBABILITY) -> DataFrame:
