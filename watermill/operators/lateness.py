@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watermill.functions.timefmt import from_millis, window_start_ms
-from watermill.operators.scan import Scan, running
+from watermill.operators.scan import Scan, join_keyed, running
 from watermill.operators.windows import floor_div
 from watermill.settings import SettingColumns, WindowSettings
 
@@ -127,7 +127,7 @@ def late_firings(status_df: DataFrame, tallies: DataFrame, keys: tuple[str, ...]
     late = status_df.where(F.col("status") == LATE).select(*keys, "w_start", "w_end", "seq", F.lit(1).alias("_one"))
     ranked = running(late, "seq", [Scan("_rank", "_one", "sum")], [*keys, "w_start"], blocks=blocks)
     on_time = tallies.select(*keys, "w_start", "on_time")
-    return (ranked.join(on_time, [*keys, "w_start"], "left")
+    return (join_keyed(ranked, on_time, [*keys, "w_start"])
             .select(*keys, "w_start", "w_end", (F.coalesce(F.col("on_time"), F.lit(0)) + F.col("_rank")).alias("event_count"),
                     F.col("seq").alias("fired_seq")))
 
@@ -168,7 +168,7 @@ def settled_counts(status_df: DataFrame, st: Settings, keys: tuple[str, ...] | l
     close = F.col("w_end") + st.columns()[1]
     if keys:
         ends = last_time(status_df, keys)
-        fired = tallies.join(ends, keys, "left").where(
+        fired = join_keyed(tallies, ends, keys).where(
             (F.col("late") > 0) | ((F.col("on_time") > 0) & (F.col("_t_end") >= close))).drop("_t_end")
     else:
         t_end = last_time(status_df)

@@ -157,6 +157,15 @@ def block_column(df: DataFrame, order: str, blocks: int | None = None, *,
     return out, cuts.blocks
 
 
+def join_keyed(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` with null equal to null: null keys name a group like any other."""
+    right = right.withColumnsRenamed({c: f"_key_{i}" for i, c in enumerate(keys)})
+    same = F.lit(True)
+    for i, c in enumerate(keys):
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{i}"))
+    return left.join(right, same, how).drop(*[f"_key_{i}" for i in range(len(keys))])
+
+
 def running(
     df: DataFrame,
     order: str | list[str] | tuple[str, ...],
@@ -224,12 +233,7 @@ def running(
     carries = totals.select(
         *part, *[_agg(s.op, F.col(f"_tot_{s.out}")).over(carry_w).alias(f"_car_{s.out}") for s in scans]
     )
-    # Null keys name a group like any other, so the carry is matched null-safely.
-    carries = carries.withColumnsRenamed({c: f"_key_{i}" for i, c in enumerate(part)})
-    same = F.lit(True)
-    for i, c in enumerate(part):
-        same = same & F.col(c).eqNullSafe(F.col(f"_key_{i}"))
-    joined = scanned.join(carries, same, "left").drop(*[f"_key_{i}" for i in range(len(part))])
+    joined = join_keyed(scanned, carries, part)
     out_cols = {s.out: _combine(s.op, F.col(f"_car_{s.out}"), F.col(f"_loc_{s.out}")) for s in scans}
     drop = [blk, *[f"_loc_{s.out}" for s in scans], *[f"_car_{s.out}" for s in scans]]
     return joined.withColumns(out_cols).drop(*drop)
