@@ -26,6 +26,8 @@ CASES = [
     ("lateness_profile", jobs.lateness_profile, sql.LATENESS_PROFILE_SQL),
     ("tune_watermark_delay", jobs.tune_watermark_delay, sql.TUNE_WATERMARK_DELAY_SQL),
     ("merge_firings_into_table", jobs.merge_firings_into_table, sql.MERGE_FIRINGS_INTO_TABLE_SQL),
+    ("window_firings_by_user", jobs.window_firings_by_user, sql.WINDOW_FIRINGS_BY_USER_SQL),
+    ("reconcile_window_counts", jobs.reconcile_window_counts, sql.RECONCILE_WINDOW_COUNTS_SQL),
 ]
 
 
@@ -65,3 +67,15 @@ def test_lag_quantiles_within_rank_tolerance(spark, request, which):
         ranks = [i + 1 for i, v in enumerate(lags) if v == value]
         assert ranks, (q, value)
         assert min(abs(r - q * n) for r in ranks) <= 0.001 * n + 1, (q, value)
+
+
+def test_repeated_repair_changes_nothing(spark, sf001, scratch_dir):
+    from tests.compare import rows_of
+    from watermill.sources.results_table import read_table
+
+    path = f"{scratch_dir}/corrected"
+    counts = jobs.reconcile_window_counts(spark, sf001, path)
+    first = sorted(rows_of(read_table(spark, path)))
+    jobs.reconcile_window_counts(spark, sf001, path)
+    assert sorted(rows_of(read_table(spark, path))) == first
+    assert sorted(rows_of(counts.select("window_start", "corrected_count"))) == [(r[0], r[2]) for r in first]

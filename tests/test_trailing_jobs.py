@@ -13,6 +13,7 @@ CASES = [
     ("trailing_count_closed", jobs.trailing_count_closed, sql.TRAILING_COUNT_CLOSED_SQL),
     ("trailing_count_by_user", jobs.trailing_count_by_user, sql.TRAILING_COUNT_BY_USER_SQL),
     ("trailing_aggregates", jobs.trailing_aggregates, sql.TRAILING_AGGREGATES_SQL),
+    ("trailing_value_stats", jobs.trailing_value_stats, sql.TRAILING_VALUE_STATS_SQL),
 ]
 
 
@@ -23,17 +24,26 @@ def test_matches_sql(spark, request, which, name, job, statement):
     assert_matches_sql(job(spark, folder), duck(folder), statement)
 
 
-def test_trailing_sums_and_averages_brute_force(spark):
+@pytest.mark.parametrize("closed", [False, True])
+def test_trailing_values_brute_force(spark, closed):
     from watermill.operators.trailing import trailing_totals
 
-    # Made-up events: equal times, a null value, a row exactly one span earlier.
-    rows = [(1, 0, 2.0), (2, 0, None), (3, 500, 1.5), (4, 1000, 4.0), (5, 1000, -1.0), (6, 2500, 3.0), (7, 3001, None)]
-    df = spark.createDataFrame(rows, "seq bigint, t bigint, v double")
-    got = {r.seq: r for r in trailing_totals(df, 1000, ["v"], blocks=3).collect()}
-    for seq, t0, _ in rows:
-        frame = [(t, v) for _, t, v in rows if t0 - 1000 < t <= t0]
-        vals = [v for _, v in frame if v is not None]
-        r = got[seq]
-        assert r.trailing_count == len(frame)
-        assert abs(r.trailing_sum_v - sum(vals)) < 1e-9
-        assert (r.trailing_avg_v is None) if not vals else abs(r.trailing_avg_v - sum(vals) / len(vals)) < 1e-9
+    # Made-up events: equal times, null and NaN values, a huge value, null keys, rows exactly one span apart.
+    nan = float("nan")
+    rows = [(1, 0, 2.0), (2, 0, None), (3, 500, 1e17), (4, 1000, 4.0), (5, 1000, -1.0), (6, 2500, 3.0), (7, 3001, None),
+            (8, 3500, 1.0), (9, 3999, nan), (10, 4998, 2.5), (11, 4999, 0.5), (12, 6000, 1.0), (13, 9000, None), (14, -700, 1.5)]
+    rows = [(seq, t, v, key) for seq, t, v in rows for key in (None, "a")]
+    rows = [(i, *r[1:]) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "seq bigint, t bigint, v double, k string")
+    for blocks in (1, 3):
+        got = {r.seq: r for r in trailing_totals(df, 1000, ["v"], closed=closed, keys=["k"], blocks=blocks).collect()}
+        assert len(got) == len(rows)
+        for seq, t0, _, key in rows:
+            frame = [v for _, t, v, k in rows if k == key and t0 - 1000 - closed < t <= t0]
+            vals = [v for v in frame if v is not None]
+            r = got[seq]
+            assert (r.trailing_count, r.trailing_values_v) == (len(frame), len(vals))
+            order = sorted(vals, key=lambda v: (v != v, v))
+            want = [sum(vals), order[0], order[-1], sum(vals) / len(vals)] if vals else [None] * 4
+            found = [r.trailing_sum_v, r.trailing_min_v, r.trailing_max_v, r.trailing_avg_v]
+            assert found == pytest.approx(want, nan_ok=True), (seq, t0)

@@ -85,6 +85,25 @@ def window_firings(spark: SparkSession, folder: str, size_seconds: int = 10, del
     return lt.with_bounds(log).select("window_start", "window_end", "event_count", "firing", "fired_seq")
 
 
+def window_firings_by_user(spark: SparkSession, folder: str, size_seconds: int = 10, delay_seconds: int = 5,
+                           lateness_seconds: int = 5) -> DataFrame:
+    """The firing log with every user's own windows, under one watermark for the whole stream.
+
+    Any user's arrival can close a window, so closings are found once per window and joined to the
+    users who have on-time events in it.  Arrivals without a user move the watermark only.
+    """
+    st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
+    status = arrival_statuses(spark, folder, st, ("user_id",), shared=True)
+    owned = status.where(F.col("user_id").isNotNull())
+    tallies = lt.window_tallies(owned, ["user_id"])
+    closings = lt.on_time_closings(status, st).select("w_start", "fired_seq")
+    on_time = tallies.where(F.col("on_time") > 0).join(closings, "w_start").select(
+        "user_id", "w_start", "w_end", F.col("on_time").alias("event_count"), F.lit(lt.ON_TIME).alias("firing"), "fired_seq")
+    late = lt.late_firings(owned, tallies, ["user_id"]).withColumn("firing", F.lit(lt.LATE))
+    return lt.with_bounds(on_time.unionByName(late)).select(
+        "user_id", "window_start", "window_end", "event_count", "firing", "fired_seq")
+
+
 def final_counts(spark: SparkSession, folder: str, size_seconds: int = 10, delay_seconds: int = 5,
                  lateness_seconds: int = 5, flush: bool = False) -> DataFrame:
     """Settled count of every window that fired (its last firing); dropped events never count."""
@@ -241,3 +260,32 @@ def merge_firings_into_table(spark: SparkSession, folder: str, table_path: str |
     path = table_path or new_run_dir(spark, "window-results")
     log = window_firings(spark, folder, size_seconds, delay_seconds, lateness_seconds)
     return merge_firings(log, path)
+
+
+def reconcile_window_counts(spark: SparkSession, folder: str, table_path: str | None = None, size_seconds: int = 10,
+                            delay_seconds: int = 5, lateness_seconds: int = 5) -> DataFrame:
+    """Recount every window from history, late events included and redeliveries removed, and compare
+    the result with what the live job reported.
+
+    An event belongs to the window of its first arrival.  The corrected counts are merged into the
+    results table at ``table_path`` as of the last arrival read, so that a repeated repair changes
+    nothing and one over more history replaces them.
+    """
+    from watermill.settings import new_run_dir
+    from watermill.sources.results_table import merge_firings
+
+    st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
+    status = arrival_statuses(spark, folder, st, ("event_id",), shared=True)
+    firsts = status.groupBy("event_id").agg(F.min_by("w_start", "seq").alias("w_start"))
+    firsts = firsts.groupBy("w_start").agg(F.count(F.lit(1)).alias("events"))
+    reported = lt.settled_counts(status, st).select("w_start", F.col("event_count").alias("reported_count"))
+    corrected = F.coalesce(F.col("events"), F.lit(0))
+    windows = (lt.window_tallies(status).join(firsts, "w_start", "left").join(reported, "w_start", "left")
+               .withColumn("corrected_count", corrected)
+               .withColumn("redelivered", F.col("on_time") + F.col("late") + F.col("dropped") - corrected))
+    windows = materialize(lt.with_bounds(windows).select(
+        "window_start", "window_end", "reported_count", "dropped", "redelivered", "corrected_count"))
+    merge_firings(windows.select("window_start", "window_end", F.col("corrected_count").alias("event_count"),
+                                 status.select(F.max("seq")).scalar().alias("fired_seq")),
+                  table_path or new_run_dir(spark, "corrected-counts"))
+    return windows

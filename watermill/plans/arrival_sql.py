@@ -68,6 +68,26 @@ FROM closing WHERE fired_seq IS NOT NULL
 UNION ALL
 SELECT {_ts("ws")}, {_ts("we")}, event_count, 'late', fired_seq FROM late"""
 
+WINDOW_FIRINGS_BY_USER_SQL = _statuses() + f""",
+u AS (SELECT user_id, ws, we, count(*) FILTER (WHERE status = 'on_time') AS on_time
+      FROM s WHERE user_id IS NOT NULL GROUP BY user_id, ws, we),
+ends AS (SELECT we, (SELECT min(seq) FROM c WHERE c.t >= w.we + 5000) AS fired_seq FROM (SELECT DISTINCT we FROM u) w)
+SELECT user_id, {_ts("ws")} AS window_start, {_ts("u.we")} AS window_end, on_time AS event_count, 'on_time' AS firing, fired_seq
+FROM u JOIN ends ON u.we = ends.we WHERE on_time > 0 AND fired_seq IS NOT NULL
+UNION ALL
+SELECT s.user_id, {_ts("s.ws")}, {_ts("s.we")},
+       u.on_time + row_number() OVER (PARTITION BY s.user_id, s.ws ORDER BY s.seq), 'late', s.seq
+FROM s JOIN u ON s.user_id = u.user_id AND s.ws = u.ws WHERE s.status = 'late'"""
+
+RECONCILE_WINDOW_COUNTS_SQL = _statuses() + f""",
+r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY seq) > 1 AS again FROM s),
+w AS (SELECT ws, we, count(*) FILTER (WHERE status = 'on_time') AS on_time, count(*) FILTER (WHERE status = 'late') AS late,
+             count(*) FILTER (WHERE status = 'dropped') AS dropped, count(*) FILTER (WHERE again) AS redelivered,
+             count(*) FILTER (WHERE NOT again) AS corrected_count FROM r GROUP BY ws, we)
+SELECT {_ts("ws")} AS window_start, {_ts("we")} AS window_end,
+       CASE WHEN late > 0 OR (on_time > 0 AND (SELECT max(t) FROM c) >= we + 5000) THEN on_time + late END AS reported_count,
+       dropped, redelivered, corrected_count FROM w"""
+
 FINAL_COUNTS_SQL = _statuses() + _TALLIES + f"""
 SELECT {_ts("ws")} AS window_start, {_ts("we")} AS window_end, on_time + late AS event_count FROM w
 WHERE late > 0 OR (on_time > 0 AND (SELECT max(t) FROM c) >= we + 5000)"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watermill.functions.timefmt import from_millis, millis
 from watermill.operators import trailing as tr
-from watermill.operators.scan import Cuts, cut_points
+from watermill.operators.scan import Cuts, cut_points, join_keyed
 from watermill.plans.arrival_jobs import counted_arrivals
 from watermill.settings import materialize
-from watermill.sources.tables import unique_arrivals
+from watermill.sources.tables import table, unique_arrivals
 
 MINUTE_MS = 60_000
 
@@ -47,3 +48,16 @@ def trailing_aggregates(spark: SparkSession, folder: str, span_minutes: float =
     """For every event: events, distinct users and the oldest event time in its trailing 30 minutes."""
     df = materialize(unique_arrivals(counted_arrivals(spark, folder, ("user_id",))))
     return tr.trailing_aggregates(df, int(span_minutes * MINUTE_MS))
+
+
+def trailing_value_stats(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
+    """For every event: count, sum, smallest, largest and average value of its trailing 30 minutes.
+
+    Every row with a time counts, repeated rows too.
+    """
+    rows = table(spark, folder, "events", ["event_id", "ts", "value"]).where(F.col("ts").isNotNull())
+    rows = rows.select("event_id", "value", millis(F.col("ts").cast("timestamp")).alias("t"))
+    frames = tr.trailing_frames(rows, int(span_minutes * MINUTE_MS), ["value"])
+    return join_keyed(rows.select("event_id", "t"), frames, ["t"]).select(
+        "event_id", from_millis("t").alias("event_time"), F.col("trailing_values_value").alias("value_count"),
+        *[F.col(f"trailing_{name}_value").alias(f"value_{name}") for name in ("sum", "min", "max", "avg")])

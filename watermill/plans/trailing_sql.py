@@ -23,6 +23,12 @@ SELECT x.seq, count(*) AS trailing_count, count(DISTINCT y.user_id) AS trailing_
        make_timestamp(min(y.t) * 1000) AS oldest_time
 FROM c x JOIN c y ON y.t > x.t - 1800000 AND y.t <= x.t GROUP BY x.seq"""
 
+TRAILING_VALUE_STATS_SQL = f"""
+WITH e AS (SELECT event_id, value, {_floor_ms("epoch_us(ts)")} AS t FROM events WHERE ts IS NOT NULL)
+SELECT event_id, make_timestamp(t * 1000) AS event_time, count(value) OVER w AS value_count, sum(value) OVER w AS value_sum,
+       min(value) OVER w AS value_min, max(value) OVER w AS value_max, avg(value) OVER w AS value_avg
+FROM e WINDOW w AS (ORDER BY t RANGE BETWEEN 1799999 PRECEDING AND CURRENT ROW)"""
+
 _ACCEPTED = _COUNTED + """,
 m AS (SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS M FROM c),
 acc AS (SELECT * FROM m WHERE M IS NULL OR t >= M - 5000)"""
