@@ -77,3 +77,12 @@ def test_severity_rises_with_toxic_words(spark):
     severity = {row.doc_id % 4: row.severity for row in scored}
     assert severity[0] < severity[1] < severity[3]
     assert toxicity.score_toxicity(df, toxicity.fit_severity(df.where("grade = 0"))).where("toxic").count() == 0
+
+
+def test_labelled_texts_are_a_bounded_share_of_the_join(spark):
+    documents = spark.createDataFrame([(i, None if i % 5 == 0 else f"text {i}", "x") for i in range(100)], "doc_id long, text string, grade string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 3 else None) for i in range(50, 150)], "doc_id long, grade int")
+    want = {(i, f"text {i}", i % 2) for i in range(50, 100) if i % 5 and i % 3}
+    assert {tuple(r) for r in toxicity.labelled_texts(documents, labels).collect()} == want
+    some = {tuple(r) for r in toxicity.labelled_texts(documents, labels, fit_rows=7).collect()}
+    assert len(some) == 7 and some < want

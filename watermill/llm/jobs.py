@@ -91,7 +91,7 @@ def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.OrdinalModel:
     """The model fitted on the labelled documents of ``folder``."""
     labels = read(spark, folder, "labels", "doc_id", "toxic").withColumnRenamed("toxic", "grade")
-    return toxicity.fit_severity(read(spark, folder, "documents", "doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_severity(toxicity.labelled_texts(read(spark, folder, "documents", "doc_id", "text"), labels))
 
 
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watermill.llm.texts import map_batches, small_batches, texts
+from watermill.settings import materialize
 
 # Words, and runs of exclamation or question marks.
 WORD = regex.compile(r"\p{L}+|[!?]{2,}")
@@ -72,6 +73,19 @@ class KnownWords(dict):
         return found
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
+                   fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Documents with their columns of ``labels`` (``key`` and a grade), for at most ``fit_rows`` labelled keys.
+
+    The keys are picked by their hash among those that have a document with text.  Only keys are
+    shuffled; the picked labels, ``fit_rows`` at most, are sent to the texts.
+    """
+    documents = documents.where(F.col(text).isNotNull())
+    present = labels.dropna().join(documents.select(key), key, "left_semi")
+    picked = present.orderBy(F.xxhash64(key), *[c for c in labels.columns if c != key]).limit(fit_rows)
+    return documents.select(key, text).join(F.broadcast(picked), key)
+
+
 def fit_severity(df: DataFrame, grade: str = "grade", text: str = "text", key: str = "doc_id", fit_rows: int = FIT_ROWS) -> OrdinalModel:
     """Fit the model on texts with a grade: 0 for harmless, then ascending severity.
 
@@ -83,6 +97,7 @@ def fit_severity(df: DataFrame, grade: str = "grade", text: str = "text", key: s
     small_batches(df.sparkSession)
     sample = df.select(F.col(grade).cast("int").alias("grade"), F.col(text).alias("text"), key).dropna(subset=["grade", "text"])
     sample = sample.orderBy(F.xxhash64(key), F.xxhash64("text")).limit(fit_rows).select("grade", "text")
+    sample = materialize(sample)  # read three times
 
     def count_kinds(batches):
         for batch in batches:
