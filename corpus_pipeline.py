@@ -25,7 +25,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Documents that a model fitted on the labelled ones among them does not take for toxic."""
     small_batches(spark)
     labels = read(spark, folder, "labels", "doc_id", "toxic").withColumnRenamed("toxic", "grade")
-    model = toxicity.fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_severity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model).where("not toxic").select(*docs.columns)
 
 

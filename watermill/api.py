@@ -155,7 +155,8 @@ def final_counts(df: DataFrame, size: float = 10, delay: float = 5, lateness: fl
 def trailing_aggregate(df: DataFrame, span: float = 1800, values: tuple[str, ...] = (), keys: tuple[str, ...] = (),
                        closed: bool = False, seq: str = "seq") -> DataFrame:
     """For every event: ``trailing_count`` and, per value column, its count, sum, minimum, maximum and average
-    (``trailing_values_*``, ``trailing_sum_*``, ``trailing_min_*``, ``trailing_max_*``, ``trailing_avg_*``) over the events (per key) of the last ``span`` seconds, ``(t - span, t]`` (``[t - span, t]`` if closed)."""
+    (``trailing_values_*``, ``trailing_sum_*``, ``trailing_min_*``, ``trailing_max_*``, ``trailing_avg_*``) over
+    the events (per key) of the last ``span`` seconds, ``(t - span, t]`` (``[t - span, t]`` if closed)."""
     events = _events(df, seq)
     out = tr.trailing_totals(events.select(*keys, "seq", "t", *values), int(round(span * 1000)), values,
                              closed=closed, keys=keys)
