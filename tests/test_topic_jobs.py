@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def test_matches_sql(spark, request, which, name, job, statement):
     assert_matches_sql(job(spark, folder), duck(folder), statement)
 
 
-@pytest.mark.parametrize("job", [jobs.decode_events_strict, jobs.window_count_job])
+@pytest.mark.parametrize("job", [jobs.decode_events_strict, partial(jobs.window_count_job, source="messages")])
 @pytest.mark.parametrize("action", ["collect", "count"])
 def test_strict_jobs_fail_on_invalid_records(spark, sf001, job, action):
     with pytest.raises(PySparkException, match="invalid event record"):
@@ -105,6 +107,6 @@ def test_strict_decode_of_a_clean_topic(spark, scratch_dir):
         (0, 2, "a3", "ｕｓｅｒ-3", "VIEW\t", dt.datetime(2026, 3, 7, 10, 0, 3, 500000)),
         (0, 3, "a4", "user-4", "click", dt.datetime(2026, 3, 7, 10, 0, 20)),
     ]
-    log = [tuple(r) for r in jobs.window_count_job(spark, folder, topic="clean").collect()]
+    log = [tuple(r) for r in jobs.window_count_job(spark, folder, topic="clean", source="messages").collect()]
     assert log == [(dt.datetime(2026, 3, 7, 10, 0), dt.datetime(2026, 3, 7, 10, 0, 10), 3, "on_time", 0, 3,
                     "Window[2026-03-07T10:00:00Z - 2026-03-07T10:00:10Z]: count=3")]

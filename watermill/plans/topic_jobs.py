@@ -17,7 +17,7 @@ from watermill.operators import lateness as lt
 from watermill.operators.scan import Scan, running
 from watermill.plans.arrival_jobs import summary_line
 from watermill.settings import WindowSettings, materialize, new_run_dir
-from watermill.sources.tables import arrivals, messages, topic_records, unique_arrivals, unique_messages
+from watermill.sources.tables import arrivals, messages, table, topic_records, unique_arrivals, unique_messages
 from watermill.sources.topic import read_values, write_lines
 
 ARRIVAL_ORDER = ("append_time", "partition", "offset")
@@ -150,13 +150,13 @@ def _firing_log(events: DataFrame, st: WindowSettings) -> DataFrame:
 
 
 def window_count_job(spark: SparkSession, folder: str, topic: str = "events", size_seconds: int = 10,
-                     delay_seconds: int = 5, lateness_seconds: int = 5) -> DataFrame:
+                     delay_seconds: int = 5, lateness_seconds: int = 5, source: str = "clean_messages") -> DataFrame:
     """The streaming job over a recorded topic: strict decode, windows, watermark, lateness, one row per firing.
 
-    Any invalid record fails the job before a firing is reported.
+    ``source`` names the table of records.  Any invalid record of the topic fails the job before a firing is reported.
     """
     st = WindowSettings.seconds(size_seconds, delay_seconds, lateness_seconds)
-    df = unique_messages(topic_records(messages(spark, folder, ["topic", *ARRIVAL_ORDER, "value"]), topic))
+    df = unique_messages(topic_records(table(spark, folder, source, ["topic", *ARRIVAL_ORDER, "value"]), topic))
     decoded = decoded_records(df, list(ARRIVAL_ORDER))
     strict = fail_on_error(decoded, where=F.concat_ws("/", F.col("partition"), F.col("offset"))).withColumn(
         "error", F.lit(None).cast("string"))
