@@ -130,6 +130,14 @@ def test_produce_events_job(spark, sf001, scratch_dir):
     assert joined.where(~F.col("value").contains(F.concat(F.lit('"event_id":"'), F.col("event_id")))).count() == 0
 
 
+def test_topics_are_published_to_kafka_servers_or_one_topic():
+    from watermill.sources.topic import kafka_write_options
+
+    sent = {"kafka.acks": "all", "kafka.linger.ms": "0", "kafka.bootstrap.servers": "a:9092,b:9092"}
+    assert kafka_write_options("kafka://a:9092,b:9092", topic_column=True) == sent
+    assert kafka_write_options("kafka://a:9092,b:9092/0042") == sent | {"topic": "0042"}
+
+
 def test_resolution_matches_sql(spark, odd):
     from tests.compare import assert_matches_sql, duck
     from watermill.plans import producer_sql

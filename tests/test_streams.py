@@ -117,6 +117,33 @@ def test_native_counts_bound_the_exact_ones(spark, sf0001):
             assert n >= exact[w]
 
 
+def test_native_counts_keep_late_events_of_open_windows(spark, scratch_dir):
+    """An event behind the newest one by more than delay and lateness still counts while its window is open."""
+    from watermill.streaming import native
+    from watermill.streaming.batches import run_until_caught_up
+
+    source, work = f"{scratch_dir}/native-source", f"{scratch_dir}/native-work"
+    # Made-up arrivals, a file for each micro-batch: the one at 5 s follows one at 19 s.
+    for seq, second in enumerate((2, 19, 5, 90, 91)):
+        row = spark.range(1).select(F.lit(seq).cast("bigint").alias("seq"), F.timestamp_seconds(F.lit(second)).alias("event_time"))
+        row.coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(row.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    counts = native.native_window_counts(stream, WindowSettings(), dedupe_key="seq")
+    run_until_caught_up(counts.writeStream.format("parquet").option("path", f"{work}/counts"), f"{work}/checkpoint")
+    found = {r.s: r.event_count for r in spark.read.parquet(f"{work}/counts").select(
+        F.unix_seconds("window_start").alias("s"), "event_count").collect()}
+    assert found == {0: 2, 10: 1}
+
+
+def test_dropped_arrivals_land_with_their_micro_batch(spark, sf0001, scratch_dir):
+    work = f"{scratch_dir}/dropped"
+    window_stream.stream_lateness_status(spark, sf0001, work=work)
+    landed = spark.read.parquet(f"{work}/out/dropped")
+    assert landed.select("batch").distinct().count() > 1
+    want = arrival_jobs.dropped_events(spark, sf0001).select("seq", "event_id", "window_start")
+    assert_same_rows(rows_of(landed.drop("batch")), rows_of(want))
+
+
 def test_trailing_aggregate_stream_with_values(spark, scratch_dir):
     import datetime as dt
 

@@ -12,6 +12,7 @@ from watermill.operators import replay as rp
 from watermill.settings import (DEFAULT_LATENESS_SECONDS, DEFAULT_WATERMARK_SECONDS, WindowSettings,
                                 materialize, new_run_dir)
 from watermill.sources.tables import table
+from watermill.sources.topic import is_kafka, write_records
 
 
 def resolve_producer_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,14 +93,18 @@ def scenario_backtest(spark: SparkSession, folder: str, seed: int = 42, size_sec
 def produce_events_job(spark: SparkSession, folder: str, seed: int = 42, target: str | None = None) -> DataFrame:
     """The producer: each accepted run's events, in its mode's order, published to its topic.
 
-    Records go to ``target`` (a folder with one sub-folder per topic; written in one job and
-    replaced as a whole, so a retry adds no copies).  Runs with an unknown mode send nothing.
-    Returns the published records.
+    Records go to ``target``: Kafka servers (``kafka://host:port``), or a folder with one sub-folder
+    per topic, written in one job and replaced as a whole, so a retry adds no copies.  Runs with an
+    unknown mode send nothing.  Returns the published records.
     """
     out = target or new_run_dir(spark, "produced")
     sent = sent_events(spark, folder, seed)
     records = sent.select("run_id", "topic", F.col("send_index").cast("int").alias("send_index"),
                           F.col("event_id").alias("msg_key"), encode_value().alias("value"))
+    if is_kafka(out):
+        # Kafka keeps the order of a partition's records only as they were handed to it.
+        write_records(records.repartitionByRange("run_id").sortWithinPartitions("run_id", "send_index"), out, topic="topic")
+        return records
     records.write.mode("overwrite").partitionBy("topic").parquet(out)
     # Topics are names of folders here; the schema keeps one like "0042" text.
     return spark.read.schema(records.schema).parquet(out).select("run_id", "topic", "send_index", "msg_key", "value")
