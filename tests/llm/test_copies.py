@@ -69,6 +69,28 @@ def test_near_copies_form_the_classes_of_all_similar_pairs(documents, texts):
     assert all(row.kept == (row.doc_id == row.class_id) for row in rows)
 
 
+@pytest.fixture(scope="module")
+def pages(spark):
+    """Made up for the tests: pages of one template whose sections differ, with similarities around the threshold."""
+    rng = random.Random(3)
+    frame, sections = words(100, 350), [[words(200 + 10 * i + j, 9) for j in range(3)] for i in range(9)]
+    texts = [" ".join([*frame, *(word for section in sections for word in rng.choice(section)), *words(1000 + i, rng.randint(0, 100))]) for i in range(400)]
+    sets = [set(shingles(text.encode()).tolist()) for text in texts]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    root = list(range(len(texts)))
+    for a, b in pairs:
+        if root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if x == high else x for x in root]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), dict(enumerate(root))
+
+
+def test_pages_of_one_template_find_every_similar_one(pages):
+    documents, expected = pages
+    assert len(set(expected.values())) > 20
+    assert {row.doc_id: row.class_id for row in near_copies(documents).collect()} == expected
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(5)
     items = rng.integers(1, 1 << 63, 40, np.uint64)

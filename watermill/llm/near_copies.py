@@ -2,12 +2,16 @@
 
 Two texts are near copies when the Jaccard similarity of their shingle sets is at least the
 threshold; chains of near copies form a class.  Signatures are cut into bands, and texts that
-agree in a band meet in a bucket.  A bucket hands on only the pairs that tie its texts together by
-their most similar signatures, a few for each text, and these are compared exactly.
+agree in a band meet in a bucket.  First a bucket hands on only the pairs that tie its texts together
+by their most similar signatures, a few for each text, and these are compared exactly.  That forms
+most classes; then all texts of a bucket that are still in different classes and may be similar are
+compared as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from watermill.llm.components import components
 from watermill.llm.darts import signatures
 from watermill.llm.rolling import StretchHash, mix
-from watermill.llm.texts import binary_texts, map_batches, small_batches
+from watermill.llm.texts import Batches, binary_texts, map_batches, small_batches
 from watermill.settings import materialize, new_run_dir
 
 WORDS, THRESHOLD = 5, 0.8
@@ -101,12 +105,12 @@ def near_copies(df: DataFrame, threshold: float = THRESHOLD, text: str = "text",
 
 
 def similar_pairs(sketched: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``node``, ``leader``) of similar texts that tie every class together."""
+    """Pairs (``node``, ``leader``) of texts that tie every class together."""
     members = sketched.select("node", F.posexplode("buckets").alias("band", "bucket")).distinct()
     buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.max("node").alias("leader")).where("n > 1"))
     # Most buckets hold two texts, which are their only pair; in larger ones signatures tell which pairs count.
     pairs = buckets.where("n = 2").select("node", "leader")
-    large = members.join(buckets.where("n > 2").select("bucket", "n"), "bucket")
+    large = materialize(members.join(buckets.where("n > 2").select("bucket", "n"), "bucket"))
     signed = sketched.select("node", "buckets", "signature").dropDuplicates(["node"])
     # Texts of a crowded bucket meet again where they also agree in one of the next bands.
     crowds = F.ceil(F.col("n") / CROWD).cast("int")
@@ -118,17 +122,125 @@ def similar_pairs(sketched: DataFrame, threshold: float) -> DataFrame:
     pairs = materialize(pairs.union(nearest).select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct())
     used = pairs.select("node").union(pairs.select("leader")).distinct()
     sets = sketched.select("node", "shingles").join(used, "node", "left_semi").dropDuplicates(["node"])
-    return materialize(compare(pairs, materialize(sets), threshold))
+    roots = materialize(components(compare(pairs, materialize(sets), threshold), "node", "leader").toDF("node", "leader"))
+    return roots.union(links_between(large, roots, sketched, threshold))
+
+
+def links_between(large: DataFrame, roots: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs that join the classes ``roots`` (``node``, ``leader``) within the buckets of ``large``.
+
+    A crowded bucket is dealt into blocks, and each two blocks meet in a group of their own.  Texts of
+    its largest class have blocks to themselves, which need not meet each other.
+    """
+    placed = large.select("bucket", "band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("leader", "node")).drop("leader")
+    tallies = placed.groupBy("bucket", "root").agg(F.count("*").alias("size")).groupBy("bucket")
+    mixed = tallies.agg(F.sum("size").alias("n"), F.max(F.struct("size", "root")).alias("main")).where("main.size < n")
+    alone = F.when(F.col("n") > CROWD, F.col("main.size")).otherwise(F.lit(0))
+    blocks = [F.ceil(size * 2 / CROWD).cast("int") for size in (F.col("n") - alone, alone)]
+    mixed = mixed.select("bucket", F.when(alone > 0, F.col("main.root")).alias("main"), blocks[0].alias("others"), blocks[1].alias("mains"))
+    is_main = F.coalesce(F.col("root") == F.col("main"), F.lit(False))
+    dealt = F.xxhash64("node")
+    own = F.when(is_main, F.col("others") + F.pmod(dealt, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(dealt, F.col("others"))).cast("int")
+    last = F.col("others") + F.when(is_main, F.lit(0)).otherwise(F.col("mains")) - 1
+    met = placed.join(mixed, "bucket").select("bucket", "band", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    group = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    met = met.select(group.alias("group"), "band", "node", "root", (F.col("own") > F.col("other")).alias("second"))
+    signed = sketched.select("node", "buckets", "signature").dropDuplicates(["node"])
+    least = least_alike(threshold)
+
+    def still_open(batches: Batches) -> Batches:
+        for rows in by_group(batches):
+            yield from rows.take(np.unique(np.concatenate(open_pairs(rows, least)))).to_batches()
+
+    def compared(batches: Batches) -> Batches:
+        for rows in by_group(batches):
+            found = np.array(similar_classes(rows, least, threshold), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["node", "leader"])
+
+    # Only texts that are left with someone to be compared with bring their shingles.
+    met = met.join(signed, "node").repartition("group").sortWithinPartitions("group")
+    left = materialize(met.mapInArrow(still_open, met.schema))
+    sets = sketched.select("node", "shingles").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return left.join(sets, "node").repartition("group").sortWithinPartitions("group").mapInArrow(compared, "node bigint, leader bigint")
+
+
+def open_pairs(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of two texts each that are in different classes, may be similar and share no earlier band."""
+    second = rows.column("second").to_numpy()
+    left, right = np.flatnonzero(~second), np.flatnonzero(second)
+    within = not len(right)  # a block that meets itself
+    if within:
+        right = left
+    roots = rows.column("root").to_numpy()
+    near = roots[left][:, None] != roots[right][None, :]
+    if not near.any():
+        return left[:0], right[:0]
+    buckets = np.array(rows.column("buckets").to_pylist(), np.int64)
+    for earlier in buckets.T[: rows.column("band")[0].as_py()]:
+        near &= earlier[left][:, None] != earlier[right][None, :]
+    alike = np.zeros(near.shape, np.uint8)
+    for coordinate in signature_bytes(rows).T:
+        alike += coordinate[left][:, None] == coordinate[right][None, :]
+    near &= alike >= least
+    first, other = np.nonzero(np.triu(near) if within else near)
+    return left[first], right[other]
+
+
+def similar_classes(rows: pa.Table, least: int, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes of a group that have any."""
+    sets = [np.frombuffer(x, "<u4") for x in rows.column("shingles").to_pylist()]
+    hashes = np.unique(np.concatenate(sets))
+    sets = [np.searchsorted(hashes, x) for x in sets]
+    nodes, roots = rows.column("node").to_numpy(), rows.column("root").to_numpy().copy()
+    marked, found = np.zeros(len(hashes), bool), []
+    left, right = open_pairs(rows, least)
+    starts = np.flatnonzero(np.diff(left, prepend=-1))
+    for one, others in zip(left[starts], np.split(right, starts[1:]), strict=True):
+        marked[sets[one]] = True
+        for other in others:
+            if roots[one] != roots[other]:
+                both = np.count_nonzero(marked[sets[other]])
+                if both >= threshold * (len(sets[one]) + len(sets[other]) - both):
+                    found.append((nodes[one], nodes[other]))
+                    roots[roots == roots[other]] = roots[one]
+        marked[sets[one]] = False
+    return found
+
+
+def by_group(batches: Batches) -> Iterator[pa.Table]:
+    """The rows of each ``group``, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        group = batch.column("group").to_numpy()
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            part = batch.slice(start, end - start)
+            if held and held[0].column("group")[0] != part.column("group")[0]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def signature_bytes(rows: pa.Table) -> np.ndarray:
+    """The signatures as a row of coordinates for each text."""
+    return np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), BANDS * ROWS)
+
+
+def least_alike(threshold: float) -> int:
+    """Coordinates in which the signatures of two similar texts agree at least, but for one pair in 30,000."""
+    size = BANDS * ROWS
+    return int(size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5)
 
 
 def nearest_pairs(threshold: float):
     """A function over rows sorted by ``group`` that gives the pairs worth an exact comparison.
 
     Within a group they are a spanning forest of the most similar signatures, and every text's
-    nearest other one: at most two pairs a text, which tie together all that may be similar.
+    nearest other one: at most two pairs a text.
     """
-    size = BANDS * ROWS
-    least = int(size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5)
+    least = least_alike(threshold)
 
     def forest(nodes: np.ndarray, signs: np.ndarray) -> np.ndarray:
         alike = np.zeros((len(nodes), len(nodes)), np.uint8)
@@ -161,27 +273,15 @@ def nearest_pairs(threshold: float):
                 left, right = label[left], label[right]
             alike[part[:, None] == part[None, :]] = 0
 
-    def run(batches):
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            group = batch.column("group").to_numpy()
-            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                part = batch.slice(start, end - start)
-                if held and held[0].column("group")[0] != part.column("group")[0]:
-                    yield from pairs(held)
-                    held = []
-                held.append(part)
-        if held:
-            yield from pairs(held)
-
-    def pairs(held: list[pa.RecordBatch]):
+    def run(batches: Batches) -> Batches:
+        for rows in by_group(batches):
+            yield from pairs(rows)
+
+    def pairs(rows: pa.Table) -> Batches:
         """Similar signatures are neighbours in a very large group, so it is read in runs that overlap."""
-        rows = pa.Table.from_batches(held)
         for at in range(0, max(1, len(rows) - 1), CROWD):
             run = rows.slice(at, CROWD + 1)
-            signs = np.frombuffer(b"".join(run.column("signature").to_pylist()), np.uint8).reshape(len(run), size)
-            found = forest(run.column("node").to_numpy(), signs)
+            found = forest(run.column("node").to_numpy(), signature_bytes(run))
             yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64())], ["node", "leader"])
 
     return run
