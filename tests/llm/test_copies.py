@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from watermill.llm import near_copies as copies
 from watermill.llm.components import components
 from watermill.llm.darts import signatures
 from watermill.llm.near_copies import near_copies, shingles
@@ -91,6 +92,21 @@ def test_pages_of_one_template_find_every_similar_one(pages):
     assert {row.doc_id: row.class_id for row in near_copies(documents).collect()} == expected
 
 
+def test_crowded_buckets_are_compared_in_small_groups(spark, pages, monkeypatch):
+    def small_groups(batches, by_group=copies.by_group):
+        for rows in by_group(batches):
+            assert len(rows) <= 100
+            yield rows
+
+    monkeypatch.setattr(copies, "CROWD", 40)
+    monkeypatch.setattr(copies, "by_group", small_groups)
+    documents, expected = pages
+    text = words(5, 400)
+    alike = spark.createDataFrame([(1000 + i, " ".join([*text, f"page{i}"])) for i in range(300)], documents.schema)
+    found = {row.doc_id: row.class_id for row in near_copies(documents.union(alike)).collect()}
+    assert found == expected | dict.fromkeys(range(1000, 1300), 1000)
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(5)
     items = rng.integers(1, 1 << 63, 40, np.uint64)

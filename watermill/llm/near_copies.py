@@ -26,9 +26,8 @@ from watermill.settings import materialize, new_run_dir
 WORDS, THRESHOLD = 5, 0.8
 # A pair at the threshold shares no band once in 300,000 times.
 BANDS, ROWS = 32, 5
-# Texts of one bucket that are compared with each other; those of a larger one also have to agree
-# in one of the next bands.
-CROWD, NEXT_BANDS = 2_000, 4
+# Texts of one bucket that a task compares with each other at once; a larger bucket is dealt into groups.
+CROWD = 2_000
 # Bytes of text hashed at once; longer texts are cut, with the shingles over the cut kept whole.
 BLOCK_BYTES = 1 << 21
 
@@ -111,14 +110,11 @@ def similar_pairs(sketched: DataFrame, threshold: float) -> DataFrame:
     # Most buckets hold two texts, which are their only pair; in larger ones signatures tell which pairs count.
     pairs = buckets.where("n = 2").select("node", "leader")
     large = materialize(members.join(buckets.where("n > 2").select("bucket", "n"), "bucket"))
-    signed = sketched.select("node", "buckets", "signature").dropDuplicates(["node"])
-    # Texts of a crowded bucket meet again where they also agree in one of the next bands.
-    crowds = F.ceil(F.col("n") / CROWD).cast("int")
-    nexts = F.transform(F.sequence(F.lit(1), F.when(crowds > 1, F.lit(NEXT_BANDS)).otherwise(F.lit(1))), lambda i: F.when(
-        crowds > 1, F.xxhash64(i, F.pmod(F.get("buckets", F.pmod(F.col("band") + i, F.lit(BANDS))), crowds))).otherwise(F.lit(0)))
-    groups = large.join(signed, "node").select(F.explode(nexts).alias("part"), "bucket", "node", "signature")
-    groups = groups.select(F.xxhash64("bucket", "part").alias("group"), "node", "signature")
-    nearest = groups.repartition("group").sortWithinPartitions("group", "signature").mapInArrow(nearest_pairs(threshold), "node bigint, leader bigint")
+    signed = sketched.select("node", "signature").dropDuplicates(["node"])
+    # A crowded bucket is dealt anew in every band, so that texts parted in one meet in another.
+    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / CROWD))
+    groups = large.join(signed, "node").select(F.xxhash64("bucket", part).alias("group"), "node", "signature")
+    nearest = groups.repartition("group").sortWithinPartitions("group").mapInArrow(nearest_pairs(threshold), "node bigint, leader bigint")
     pairs = materialize(pairs.union(nearest).select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct())
     used = pairs.select("node").union(pairs.select("leader")).distinct()
     sets = sketched.select("node", "shingles").join(used, "node", "left_semi").dropDuplicates(["node"])
@@ -275,13 +271,7 @@ def nearest_pairs(threshold: float):
 
     def run(batches: Batches) -> Batches:
         for rows in by_group(batches):
-            yield from pairs(rows)
-
-    def pairs(rows: pa.Table) -> Batches:
-        """Similar signatures are neighbours in a very large group, so it is read in runs that overlap."""
-        for at in range(0, max(1, len(rows) - 1), CROWD):
-            run = rows.slice(at, CROWD + 1)
-            found = forest(run.column("node").to_numpy(), signature_bytes(run))
+            found = forest(rows.column("node").to_numpy(), signature_bytes(rows))
             yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64())], ["node", "leader"])
 
     return run
