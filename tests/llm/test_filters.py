@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from watermill.llm import likelihood, quality, toxicity, urls
@@ -61,6 +62,21 @@ def test_likelihood_counts_and_sums_to_one_at_most(spark, documents):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_score_is_that_of_the_lattice_for_seen_and_new_words(spark, documents):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    tokens = {i: WORD.findall((text or "").lower()) for i, text in enumerate(TEXTS)}
+    learned = [words for i, words in tokens.items() if i % 2 == 0]
+    counts = Counter(piece for words in learned for word in words for piece in pieces.encode(word))
+    size = pieces.get_piece_size()
+    total = sum(counts.values()) + len(learned) + 0.5 * (size + 1)
+    lattice = likelihood.Lattice({pieces.id_to_piece(i): (counts[i] + 0.5) / total for i in range(size)}, end=1.0)
+    for row in likelihood.score_texts(documents, F.col("doc_id") % 2 == 0, model).collect():
+        spelled = sum(lattice.log_probability(word.encode()) for word in tokens[row.doc_id])
+        assert row.score == pytest.approx((spelled + math.log((len(learned) + 0.5) / total)) / math.log(10))
+
+
 def test_lattice_adds_all_segmentations():
     lattice = likelihood.Lattice({"▁": 0.2, "▁a": 0.1, "a": 0.2, "b": 0.1, "ab": 0.1}, end=0.3)
     ways = 0.2 * 0.2 * 0.1 + 0.1 * 0.1 + 0.2 * 0.1

@@ -1,8 +1,8 @@
 """Document probability under a subword lattice, beside a plain word-count baseline.
 
-Words seen often have their own probability.  The rest of the chance goes to spelling: the pieces
-of an existing subword vocabulary, weighted by how often the training texts use them, may be
-joined in any way that gives the word, and the chances of all its segmentations add up.
+The pieces of an existing subword vocabulary, weighted by how often the training texts use them, may
+be joined in any way that gives the text, and the chances of all its segmentations add up.  No piece
+reaches over the start of a word, so a text's chance is the product of those of its words and its end.
 
 Counts cover the whole corpus.  Frequent words reach every task as a table of bounded size; rare
 ones are looked up by a join on the word, once for each document part that holds them.
@@ -27,15 +27,16 @@ FREQUENT_WORDS, FREQUENT_BYTES = 150_000, 64
 COUNTED_WORDS = 200_000
 # The word that stands for the end of a text; no text holds it, since words have no white space.
 END = b"\n"
-# Taken from the count of every seen word, for words that are spelled out.
-DISCOUNT = 0.75
 WORD_START = "▁"
 
 
 class Lattice:
-    """Probability of a word's spelling over all its segmentations into the pieces of a vocabulary."""
+    """Probability of a word's spelling over all its segmentations into the pieces of a vocabulary.
 
-    def __init__(self, chances: dict[str, float], end: float) -> None:
+    ``end`` is the chance of a word's end; in a text the start of the next word marks it at no cost.
+    """
+
+    def __init__(self, chances: dict[str, float], end: float = 1.0) -> None:
         self._log = {piece: math.log(chance) for piece, chance in chances.items()}
         self._longest = max(map(len, self._log), default=1)
         self._end = math.log(end)
@@ -80,11 +81,7 @@ def count_words(df: DataFrame, training: str, text: str) -> DataFrame:
 
 
 def piece_chances(words: DataFrame, model: bytes) -> tuple[dict[str, float], float]:
-    """The chance of each piece of a sentencepiece vocabulary, and of a word's end, in the words of the training texts.
-
-    Every different word counts once: spelling matters for new words, which resemble the many rare
-    ones more than the few frequent ones.
-    """
+    """The chance of each piece of a sentencepiece vocabulary, and of a text's end, in the training texts."""
 
     def count(batches):
         import sentencepiece
@@ -93,16 +90,18 @@ def piece_chances(words: DataFrame, model: bytes) -> tuple[dict[str, float], flo
         for batch in batches:
             counts = np.zeros(pieces.get_piece_size(), np.int64)
             split = pieces.encode([word.decode("utf-8", "replace") for word in batch.column("word").to_pylist()], num_threads=1)
-            counts += np.bincount([piece for word in split for piece in word], minlength=len(counts))
+            times = np.repeat(batch.column("n").to_numpy(), [len(word) for word in split])
+            np.add.at(counts, np.array([piece for word in split for piece in word], np.int64), times)
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
     import sentencepiece
 
     vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-    seen = words.where((F.col("n") > 0) & (F.col("word") != F.lit(END)))
+    is_end = F.col("word") == F.lit(END)
+    seen = words.where((F.col("n") > 0) & ~is_end)
     counts = dict(seen.mapInArrow(count, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n")).collect())  # a row for each piece at most
-    ends = seen.count()
+    ends = words.where(is_end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = vocabulary.get_piece_size()
     total = sum(counts.values()) + ends + 0.5 * (size + 1)
     return {vocabulary.id_to_piece(i): (counts.get(i, 0) + 0.5) / total for i in range(size)}, (ends + 0.5) / total
@@ -125,14 +124,10 @@ def score_texts(df: DataFrame, training: Column, model: bytes, text: str = "text
     chances, end = piece_chances(words, model)
 
     def score(batches):
-        lattice = Lattice(chances, end)
-        spare = DISCOUNT * kinds / total if total else 1.0
+        lattice = Lattice(chances)
         for batch in batches:
             found, counts = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            spelled = np.array([0.0 if word == END else lattice.log_probability(word) for word in found])
-            own = np.maximum(counts - DISCOUNT, 0) / max(total, 1)
-            with np.errstate(divide="ignore"):
-                full = np.logaddexp(np.log(own), math.log(spare) + spelled) / math.log(10)
+            full = np.array([math.log(end) if word == END else lattice.log_probability(word) for word in found]) / math.log(10)
             base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1)))
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(base), pa.array(full)], ["word", "n", "base", "full"])
 
