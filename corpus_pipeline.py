@@ -1,8 +1,8 @@
 """A training corpus from raw documents: filter, remove copies and repeated passages, pack.
 
 Every stage takes all documents that the one before left, as written to Parquet, and returns a
-DataFrame.  All but the last return the columns of ``documents``; the last gives the place of every
-piece of a document in the training sequences.
+DataFrame.  All but the last return the columns of ``documents``; the last gives the token ids of every
+piece of a document and its place in the training sequences, which ``packing.fill_sequences`` joins.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
+    """The token ids of every piece of every document, with its place in training sequences."""
     small_batches(spark)
     return pack(docs.select("doc_id", "text"))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from watermill.llm import bpe, packing, token_files
 from watermill.llm.tokens import library_encoder, vocabulary_text
 
@@ -85,6 +86,14 @@ def test_packed_pieces_fill_sequences_without_gaps(documents):
     assert sequences == sum(len(library_ids("word_bpe_49k.json", text)) + 1 for text in ODD_TEXTS)
 
 
+def test_the_pipeline_ends_in_whole_sequences(spark, documents):
+    packed = corpus_pipeline.pack_sequences(spark, documents, "")
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    sequences = packing.fill_sequences(packed).orderBy("sequence_id").collect()
+    assert b"".join(row.ids for row in sequences) == b"".join(row.ids for row in pieces)
+    assert all(len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
+
+
 def test_lengths_that_cannot_be_packed_have_no_place(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 0), (4, 99), (5, 5), (5, 5)], "id long, length int")
     rows = packing.pack(df, capacity=10).collect()

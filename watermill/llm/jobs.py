@@ -55,13 +55,14 @@ def write_token_files(spark: SparkSession, folder: str, vocabularies: str | None
 
 def pack_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Pack all documents into training sequences; one row for each piece of a document, with its place."""
-    return pack(read(spark, folder, "documents", "doc_id", "text"), vocabularies)
+    return pack(read(spark, folder, "documents", "doc_id", "text"), vocabularies, with_ids=False)
 
 
-def pack(documents: DataFrame, vocabularies: str | None = None) -> DataFrame:
-    """Places of the pieces of ``documents`` in training sequences."""
+def pack(documents: DataFrame, vocabularies: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The pieces of ``documents`` with their places in training sequences, and their token ids unless only places are asked for."""
     pieces = packing.cut_tokens(documents, vocabulary_text(WORD_VOCABULARY, vocabularies), SEQUENCE_END)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
