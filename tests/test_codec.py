@@ -103,3 +103,12 @@ def test_nothing_may_follow_the_object(spark):
              event.replace("01Z", "01Z\\n"): "bad_time", "\v　": "empty"}
     df = spark.createDataFrame([(value,) for value in cases], "value string")
     assert {row.value: row.error for row in decode_flagged(df, "value", ["value"]).collect()} == cases
+
+
+def test_a_filter_on_the_result_parses_no_record_again(spark):
+    decoded = decode_flagged(spark.createDataFrame([("{}",)], "value string"))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    assert parses(decoded.where("error is null")) == parses(decoded) > 0

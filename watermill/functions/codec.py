@@ -40,7 +40,8 @@ def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] |
     """Decode ``value`` into the four event fields plus ``error``; bad records keep null fields.
 
     A first projection parses the text into a VARIANT, its key list and a check that nothing
-    follows the value; every rule then reads those columns.
+    follows the value; every rule then reads those columns.  Filters on the result stay above the
+    parsing, so select the records to decode before calling this.
     """
     keep = list(keep)
     raw = F.col(value)
@@ -82,7 +83,10 @@ def decode_flagged(df: DataFrame, value: str = "value", keep: tuple[str, ...] |
         .when(extra, F.lit("extra_field"))
         .when(parsed_time.isNull(), F.lit("bad_time"))
     )
-    judged = typed.select(*keep, "_v", error.alias("error"), parsed_time.alias("_time"))
+    # Spark moves filters below projections and would copy the parsing into every rule that a filter on
+    # ``error`` reads.  It leaves them above a column that depends on more than the row.
+    settled = F.when(F.spark_partition_id() >= 0, error)
+    judged = typed.select(*keep, "_v", settled.alias("error"), parsed_time.alias("_time"))
     ok = F.col("error").isNull()
     fields = [F.when(ok, F.try_variant_get(F.col("_v"), f"$.{f}", "string")).alias(f) for f in TEXT_FIELDS]
     return judged.select(*keep, *fields, F.when(ok, floor_to_millis(F.col("_time"))).alias("event_time"), "error")
