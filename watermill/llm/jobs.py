@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watermill.llm import bpe, likelihood, near_copies, packing, quality, repeats, toxicity, token_files, urls, vectors
+from watermill.llm import bpe, byte_pairs, likelihood, near_copies, packing, quality, repeats, toxicity, token_files, urls, vectors, whitening
 from watermill.llm.texts import read
 from watermill.llm.tokens import vocabulary_text
 from watermill.settings import new_run_dir
+from watermill.sources.tables import table
 
 WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+MANY_LANGUAGES_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Ids that close a document in token files and in packed sequences.
 FILE_END, SEQUENCE_END = 2, 1
 
@@ -98,3 +100,15 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.OrdinalModel:
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-equal embeddings that share a label."""
     return vectors.near_vectors(read(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+
+
+def encode_bytes(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """Encode and decode every document at byte level by DuckDB queries; digests of the ids and of the decoded bytes."""
+    coded = byte_pairs.encode_decode(read(spark, folder, "documents", "doc_id", "text"), vocabulary_text(MANY_LANGUAGES_RANKS, vocabularies))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 leading principal components, scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings", ("vec_id", "embedding")))
