@@ -13,7 +13,7 @@ def duck(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("arrivals", "messages", "producer_runs", "job_configs", "window_log", "events"):
+    for name in ("arrivals", "messages", "clean_messages", "producer_runs", "job_configs", "window_log", "events"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

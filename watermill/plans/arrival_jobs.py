@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watermill.functions.timefmt import from_millis, iso_instant, millis
 from watermill.operators import lateness as lt
+from watermill.operators import sessions
 from watermill.operators.windows import assign_windows as add_windows
 from watermill.operators.windows import tumbling_counts as count_windows
 from watermill.operators.windows import with_millis
@@ -289,3 +290,13 @@ def reconcile_window_counts(spark: SparkSession, folder: str, table_path: str |
                                  status.select(F.max("seq")).scalar().alias("fired_seq")),
                   table_path or new_run_dir(spark, "corrected-counts"))
     return windows
+
+
+def session_gaps(spark: SparkSession, folder: str, gap_seconds: int = 60, delay_seconds: int = 5,
+                 lateness_seconds: int = 5) -> DataFrame:
+    """Each user's sessions, split at gaps in event time, with how many events a live job would have taken as on
+    time, late or dropped."""
+    events = arrivals(spark, folder, ("seq", "user_id", "event_time")).withColumn("t", millis("event_time"))
+    found = sessions.session_gaps(events, gap_seconds * 1000, delay_seconds * 1000, lateness_seconds * 1000)
+    return found.select("user_id", from_millis("start").alias("session_start"), from_millis("end").alias("session_end"),
+                        "events", "on_time", "late", "dropped")

@@ -124,3 +124,14 @@ SELECT value FROM m WHERE topic = 'events' AND value IS NOT NULL"""
 STREAM_DECODE_TO_TABLE_SQL = """
 SELECT topic, partition, "offset", event_id, user_id, event_type, event_time
 FROM (""" + DECODE_EVENTS_FLAGGED_SQL + """) WHERE error IS NULL"""
+
+# Restates the frames as a join of every arrival with the ones before it.
+LAST_30_MINUTES_SQL = _DECODED.replace("FROM messages", "FROM clean_messages") + """,
+a AS (SELECT partition, "offset", ms AS t, epoch_us(append_time) // 1000 - ms AS delay,
+             row_number() OVER (ORDER BY append_time, partition, "offset") AS seq
+      FROM d WHERE topic = 'events'),
+n AS (SELECT *, max(t) OVER (ORDER BY seq) AS newest FROM a)
+SELECT n.partition, n."offset", make_timestamp(n.t * 1000) AS event_time, count(*) AS event_count,
+       min(m.delay) AS min_delay_ms, max(m.delay) AS max_delay_ms, avg(m.delay) AS avg_delay_ms
+FROM n JOIN a m ON m.seq <= n.seq AND m.t > n.newest - 1800000 AND m.t <= n.newest
+GROUP BY n.partition, n."offset", n.t"""

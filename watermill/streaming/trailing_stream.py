@@ -18,7 +18,9 @@ from watermill.operators import lateness as lt
 from watermill.operators.scan import blocks_for
 from watermill.operators.trailing import THIRTY_MINUTES_MS, trailing_totals
 from watermill.settings import DEFAULT_WATERMARK_SECONDS, new_run_dir
-from watermill.streaming.batches import BatchStore, run_until_caught_up
+from watermill.sources.tables import arrivals
+from watermill.streaming.batches import BatchStore
+from watermill.streaming.recorded import follow
 from watermill.streaming.window_stream import arrival_source
 
 META, BUFFER = "state_meta", "state_events"
@@ -76,17 +78,17 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         sized.unpersist()
 
 
-def trailing_aggregate_stream(stream: DataFrame, work: str, span_ms: int, delay_ms: int, by_user: bool = False,
+def trailing_aggregate_stream(events: DataFrame, work: str, span_ms: int, delay_ms: int, by_user: bool = False,
                               values: tuple[str, ...] = ()) -> BatchStore:
-    """Run trailing aggregates over a stream of events (``seq``, ``event_time``, ``user_id`` and
-    ``values``) until it has caught up; results land in the store's ``counts`` output."""
+    """Run trailing aggregates over events (``seq``, ``event_time``, ``user_id`` and ``values``), a stream or
+    recorded history to follow, until it has caught up; results land in the store's ``counts`` output."""
     store = BatchStore(f"{work}/out")
-    events = stream.select("seq", "user_id", *values, millis("event_time").alias("t"))
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        trailing_step(df, batch_id, store, span_ms, delay_ms, by_user, tuple(values))
+        rows = df.select("seq", "user_id", *values, millis("event_time").alias("t"))
+        trailing_step(rows, batch_id, store, span_ms, delay_ms, by_user, tuple(values))
 
-    run_until_caught_up(events.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
+    follow(events, "seq", work, each_batch, events if events.isStreaming else None)
     return store
 
 
@@ -94,8 +96,8 @@ def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: f
          work: str | None, source: str | None = None) -> DataFrame:
     work = work or new_run_dir(spark, "trailing-stream")
     span_ms, delay_ms = int(span_minutes * 60_000), int(delay_seconds * 1000)
-    store = trailing_aggregate_stream(arrival_source(spark, folder, work, source=source), work, span_ms, delay_ms,
-                                      by_user)
+    events = arrivals(spark, folder) if source is None else arrival_source(spark, folder, work, source=source)
+    store = trailing_aggregate_stream(events, work, span_ms, delay_ms, by_user)
     schema = "seq bigint, user_id string, trailing_count bigint" if by_user else "seq bigint, trailing_count bigint"
     return store.read_all(spark, "counts", schema)
 
