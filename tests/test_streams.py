@@ -167,6 +167,10 @@ def test_trailing_aggregate_stream_with_values(spark, scratch_dir):
     want = {r.seq: (r.trailing_count, r.trailing_sum_v) for r in trailing_totals(accepted, 30_000, ["v"]).collect()
             if r.seq != 6}
     assert got == want
+    # The same events, counted per user and value.
+    history = spark.createDataFrame(first + second, schema)
+    keyed = trailing_stream.trailing_aggregate_stream(history, f"{scratch_dir}/trailing-keys", 30_000, 5_000, keys=("user_id", "v"))
+    assert {(r.seq, r.trailing_count) for r in keyed.read_all(spark, "counts", "seq bigint").collect()} == {(1, 1), (2, 1), (5, 1)}
 
 
 def test_topic_streams_restart_lose_and_repeat_nothing(spark, sf0001, scratch_dir):

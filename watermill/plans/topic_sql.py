@@ -135,3 +135,14 @@ SELECT n.partition, n."offset", make_timestamp(n.t * 1000) AS event_time, count(
        min(m.delay) AS min_delay_ms, max(m.delay) AS max_delay_ms, avg(m.delay) AS avg_delay_ms
 FROM n JOIN a m ON m.seq <= n.seq AND m.t > n.newest - 1800000 AND m.t <= n.newest
 GROUP BY n.partition, n."offset", n.t"""
+
+TOPIC_HEALTH_SQL = _DECODED + """,
+m2 AS (SELECT *, max(CASE WHEN error IS NULL THEN ms END) OVER (
+                PARTITION BY topic ORDER BY append_time, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS M,
+              ms - (((ms % 10000) + 10000) % 10000) + 10000 AS we FROM d)
+SELECT topic, date_trunc('minute', append_time) AS minute_start, count(*) AS records, count(error) AS invalid,
+       count(*) FILTER (WHERE error IS NULL AND (M IS NULL OR M < we + 5000)) AS on_time,
+       count(*) FILTER (WHERE error IS NULL AND M >= we + 5000 AND M < we + 10000) AS late,
+       count(*) FILTER (WHERE error IS NULL AND M >= we + 10000) AS dropped,
+       max(M - ms) FILTER (WHERE error IS NULL) AS max_lag_ms
+FROM m2 GROUP BY ALL"""

@@ -61,3 +61,16 @@ def trailing_value_stats(spark: SparkSession, folder: str, span_minutes: float =
     return join_keyed(rows.select("event_id", "t"), frames, ["t"]).select(
         "event_id", from_millis("t").alias("event_time"), F.col("trailing_values_value").alias("value_count"),
         *[F.col(f"trailing_{name}_value").alias(f"value_{name}") for name in ("sum", "min", "max", "avg")])
+
+
+def last_view_before_click(spark: SparkSession, folder: str, span_minutes: float = 30) -> DataFrame:
+    """For every click, the same user's latest view in the 30 minutes up to it, if there is one.
+
+    Only rows whose type is exactly ``click`` or ``view`` take part, whatever order they arrived in.
+    """
+    df = counted_arrivals(spark, folder, ("user_id", "event_type"))
+    rows = unique_arrivals(df.where(F.col("user_id").isNotNull() & F.col("event_type").isin("click", "view")))
+    found = tr.with_latest(rows, F.col("event_type") == "view", int(span_minutes * MINUTE_MS), ["user_id"], out="view")
+    return found.where("event_type = 'click'").select(
+        "seq", "user_id", from_millis("t").alias("event_time"), F.col("view.seq").alias("view_seq"),
+        (F.col("t") - F.col("view.t")).alias("gap_ms"))

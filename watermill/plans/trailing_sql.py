@@ -43,3 +43,11 @@ SELECT seq, user_id, trailing_count FROM (
   SELECT seq, t, user_id, count(*) OVER (PARTITION BY user_id ORDER BY t RANGE BETWEEN 1799999 PRECEDING AND CURRENT ROW)
     AS trailing_count FROM acc WHERE user_id IS NOT NULL)
 WHERE t <= (SELECT max(t) FROM c) - 5001"""
+
+LAST_VIEW_BEFORE_CLICK_SQL = f"""
+WITH e AS (SELECT DISTINCT seq, user_id, event_type, {_floor_ms("epoch_us(event_time)")} AS t FROM arrivals
+           WHERE event_time IS NOT NULL AND user_id IS NOT NULL)
+SELECT c.seq, c.user_id, make_timestamp(c.t * 1000) AS event_time, arg_max(v.seq, (v.t, v.seq)) AS view_seq,
+       c.t - max(v.t) AS gap_ms
+FROM e c LEFT JOIN e v ON v.event_type = 'view' AND v.user_id = c.user_id AND v.t > c.t - 1800000 AND v.t <= c.t
+WHERE c.event_type = 'click' GROUP BY c.seq, c.user_id, c.t"""

@@ -27,8 +27,8 @@ META, BUFFER = "state_meta", "state_events"
 
 
 def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: int, delay_ms: int,
-                  by_user: bool, values: tuple[str, ...] = ()) -> None:
-    """Advance the trailing-aggregate stream by one micro-batch (``seq``, ``t``, ``user_id`` and ``values``).
+                  keys: tuple[str, ...] = (), values: tuple[str, ...] = ()) -> None:
+    """Advance the trailing-aggregate stream by one micro-batch (``seq``, ``t``, ``keys`` and ``values``).
 
     Writes ``trailing_count`` and, per value column, ``trailing_sum_*``/``trailing_avg_*``
     for every event that became due in this micro-batch.
@@ -37,9 +37,6 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
     meta = store.position_before(spark, META, batch_id) or {}
     m0, last0 = meta.get("m"), meta.get("last_seq")
     buffer = store.latest_before(spark, BUFFER, batch_id)
-    if buffer is None:
-        extra = "".join(f", {v} double" for v in values)
-        buffer = spark.createDataFrame([], f"seq bigint, t bigint, user_id string{extra}, emitted boolean")
 
     rows = batch.where(F.col("t").isNotNull())
     if last0 is not None:
@@ -56,20 +53,18 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         last1 = max([v for v in (last0, agg["s"]) if v is not None], default=None)
         accepted = rows.where(F.col("M").isNull() | (F.col("t") >= F.col("M") - F.lit(delay_ms)))
         vals = [F.col(v).cast("double").alias(v) for v in values]
-        events = buffer.unionByName(accepted.select("seq", "t", "user_id", *vals, F.lit(False).alias("emitted")))
-        if by_user:
-            events = events.where(F.col("user_id").isNotNull())
-        events = events.persist()
+        events = accepted.dropna(subset=list(keys)) if keys else accepted
+        events = events.select("seq", "t", *keys, *vals, F.lit(False).alias("emitted"))
+        events = (events if buffer is None else buffer.unionByName(events)).persist()
         wm = None if m1 is None else m1 - delay_ms - 1
         due = (F.lit(False) if wm is None else (F.col("t") <= F.lit(wm)))
-        keys = ["user_id"] if by_user else []
         counted = trailing_totals(events.select("seq", "t", *keys, *values), span_ms, values, keys=keys,
                                   blocks=blocks_for(events, events.count()))
         fresh = events.where(~F.col("emitted") & due).select("seq")
         out = fresh.join(counted.drop(*keys), "seq").join(events.select("seq", *keys), "seq")
         store.write(out, "counts", batch_id)
         keep = F.lit(True) if wm is None else (F.col("t") > F.lit(wm - span_ms))
-        nxt = events.where(keep).select("seq", "t", "user_id", *values, (F.col("emitted") | due).alias("emitted"))
+        nxt = events.where(keep).select("seq", "t", *keys, *values, (F.col("emitted") | due).alias("emitted"))
         store.write(nxt, BUFFER, batch_id)
         store.write_position(spark, META, batch_id, {"m": m1, "last_seq": last1})
         events.unpersist()
@@ -78,15 +73,18 @@ def trailing_step(batch: DataFrame, batch_id: int, store: BatchStore, span_ms: i
         sized.unpersist()
 
 
-def trailing_aggregate_stream(events: DataFrame, work: str, span_ms: int, delay_ms: int, by_user: bool = False,
+def trailing_aggregate_stream(events: DataFrame, work: str, span_ms: int, delay_ms: int, keys: tuple[str, ...] = (),
                               values: tuple[str, ...] = ()) -> BatchStore:
-    """Run trailing aggregates over events (``seq``, ``event_time``, ``user_id`` and ``values``), a stream or
-    recorded history to follow, until it has caught up; results land in the store's ``counts`` output."""
+    """Run trailing aggregates over events (``seq``, ``event_time``, ``keys`` and ``values``), a stream or recorded
+    history to follow, until it has caught up; results land in the store's ``counts`` output.
+
+    With ``keys`` a frame holds only events that are equal in them, and events with a null key have no result.
+    """
     store = BatchStore(f"{work}/out")
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("seq", "user_id", *values, millis("event_time").alias("t"))
-        trailing_step(rows, batch_id, store, span_ms, delay_ms, by_user, tuple(values))
+        rows = df.select("seq", *keys, *values, millis("event_time").alias("t"))
+        trailing_step(rows, batch_id, store, span_ms, delay_ms, tuple(keys), tuple(values))
 
     follow(events, "seq", work, each_batch, events if events.isStreaming else None)
     return store
@@ -97,7 +95,7 @@ def _run(spark: SparkSession, folder: str, span_minutes: float, delay_seconds: f
     work = work or new_run_dir(spark, "trailing-stream")
     span_ms, delay_ms = int(span_minutes * 60_000), int(delay_seconds * 1000)
     events = arrivals(spark, folder) if source is None else arrival_source(spark, folder, work, source=source)
-    store = trailing_aggregate_stream(events, work, span_ms, delay_ms, by_user)
+    store = trailing_aggregate_stream(events, work, span_ms, delay_ms, ("user_id",) if by_user else ())
     schema = "seq bigint, user_id string, trailing_count bigint" if by_user else "seq bigint, trailing_count bigint"
     return store.read_all(spark, "counts", schema)
 
