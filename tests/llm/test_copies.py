@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from watermill.llm import near_copies as copies
+from watermill.llm import repeats
 from watermill.llm.components import components
 from watermill.llm.darts import signatures
 from watermill.llm.near_copies import near_copies, shingles
@@ -36,7 +37,9 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, text, -1) for i, text in enumerate(texts)], "doc_id long, text string, kept int").repartition(4)
 
 
-def test_every_byte_of_a_repeated_string_goes(documents, texts):
+@pytest.mark.parametrize("sorted_phrases", [25_000, 3])
+def test_every_byte_of_a_repeated_string_goes(documents, texts, monkeypatch, sorted_phrases):
+    monkeypatch.setattr(repeats, "SORTED", sorted_phrases)
     bodies = [(text or "").encode() for text in texts]
     seen: dict[bytes, int] = {}
     for body in bodies:

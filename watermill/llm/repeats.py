@@ -6,12 +6,11 @@ form a phrase.  Repeated text is therefore parsed into the same phrases wherever
 most of the work is done once for each phrase of the dictionary instead of each position:
 
 1. A phrase whose trigger occurs once in the corpus holds no repeated string.
-2. A phrase that occurs more than once, with the text its strings reach into, is repeated whole.
-3. Only where a repeated passage begins or ends within a phrase are its strings looked up one by
-   one, against each other and against the repeated phrases of the same trigger.
+2. A phrase that occurs more than once in the parse is repeated whole.
+3. Where a repeated passage begins or ends within a phrase, the phrase is spelled out.  Suffix arrays over
+   the phrases spelled out, one for each share of the triggers, put equal strings side by side.
 
-Full suffix arrays would put equal strings side by side in corpus order; all that removal needs
-from that order is which strings have an equal neighbour, so they are grouped by their hashes.
+Suffixes are sorted to a depth of ``LENGTH`` bytes, all that removal asks for.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ TRIGGER = 32
 # Positions parsed at once; a longer text is parsed in parts.
 PART_BITS = 20
 PLACE = np.uint64((1 << PART_BITS + 1) - 1)
+# Phrases in one suffix array, about 300 bytes each.  Of a trigger with more of them, strings are counted by hash.
+SORTED = 25_000
 
 
 @dataclass
@@ -76,19 +79,30 @@ def within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def open_strings(part: Phrases, triggers: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which strings are in repeated phrases, and the starts of those that have to be looked up.
+def hash_set(values: list[int] | None) -> np.ndarray:
+    return np.sort(np.array(values or [], np.int64).view(np.uint64))
 
-    A string whose own trigger occurs once cannot be repeated.
-    """
-    sizes = part.last - part.first + 1
-    repeated = within(part.phrase_hash, phrases)
-    unsure = within(part.trigger_hash, triggers) & ~repeated
-    return np.repeat(repeated, sizes), np.flatnonzero(np.repeat(unsure, sizes))
 
+def squeeze(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the texts of ``column`` compressed: they are nearly all that a join has to move."""
+    names = df.columns
 
-def hash_set(values: list[int] | None) -> np.ndarray:
-    return np.sort(np.array(values or [], np.int64).view(np.uint64))
+    def make():
+        pack = zstandard.ZstdCompressor(level=1).compress
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            packed = [None if body is None else pack(body) for body in batch.column(column).cast(pa.binary()).to_pylist()]
+            return pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()) if name == column else batch.column(name) for name in names], names)
+
+        return step
+
+    return map_batches(df, make, ", ".join(f"`{name}` {'binary' if name == column else df.schema[name].dataType.simpleString()}" for name in names))
+
+
+def unpacked(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
+    """The texts that ``squeeze`` compressed."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [None if body is None else unpack(body) for body in batch.column(column).to_pylist()]
 
 
 def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
@@ -109,25 +123,79 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     triggers = listed.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
     found = written(listed.join(triggers, "trigger"), "phrases")
     phrases = found.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min("digest").alias("speller"))
-    # Where a trigger also has a phrase that occurs once, one text spells out its repeated phrases.
-    mixed = phrases.where("n = 1").select("trigger", F.lit(True).alias("mixed")).distinct()
-    whole = phrases.where("n > 1").join(mixed, "trigger", "left").select("phrase", F.when(F.col("mixed"), F.col("speller")).alias("speller"), F.lit(True).alias("whole"))
+    # Where a trigger also has phrases that occur once, one text spells out its repeated phrases.
+    mixed = written(phrases.where("n = 1").groupBy("trigger").agg(F.count("*").alias("single")), "mixed-triggers")
+    whole = phrases.where("n > 1").join(mixed, "trigger", "left").select(
+        "phrase", F.when(F.col("single").isNotNull(), F.col("speller")).alias("speller"), F.lit(True).alias("whole"))
     known = written(found.join(whole, "phrase", "left").groupBy("digest").agg(
         F.collect_set("trigger").alias("triggers"), F.collect_set(F.when(F.col("whole"), F.col("phrase"))).alias("phrases"),
         F.collect_set(F.when(F.col("speller") == F.col("digest"), F.col("phrase"))).alias("spelled")), "known-phrases")
-    strings = written(map_batches(texts.join(known, "digest"), list_strings, "digest bigint, string bigint"), "strings")
-    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    singles = strings.join(repeated, "string").groupBy("digest").agg(F.collect_set("string").alias("strings"))
-    marks = known.drop("spelled").join(singles, "digest", "left").toDF("_digest", "_triggers", "_phrases", "_strings")
-    marked = df.select(*own, digest).join(marks, "_digest", "left").drop("_digest")
+    spelled = map_batches(squeeze(texts, "text").join(known, "digest"), spell_phrases,
+                          "digest bigint, trigger bigint, phrase bigint, single boolean, body binary")
+    runs = repeated_runs(spelled, mixed)
+    marks = known.select("digest", "phrases").join(runs.groupBy("digest").agg(F.collect_list(F.struct("phrase", "first", "last")).alias("runs")), "digest", "left")
+    marked = squeeze(df.select(*own, digest), text).join(marks.toDF("_digest", "_phrases", "_runs"), "_digest", "left").drop("_digest")
     schema = ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in own)
     return map_batches(marked, lambda: cut_repeats(text, own), f"{schema}, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary")
 
 
-def twice(values: np.ndarray) -> np.ndarray:
-    """Every different value, and once more those that occur more than once: all that counting needs."""
-    different, n = np.unique(values, return_counts=True)
-    return np.concatenate([different, different[n > 1]])
+def repeated_runs(spelled: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Which strings of the ``single`` phrases occur elsewhere: ``digest``, ``phrase``, and the ``first`` and ``last`` of each run.
+
+    Equal strings have equal triggers, so the phrases of one trigger meet in one suffix array.  A trigger
+    with too many phrases for that has its strings counted by their hashes, which Spark can spread.
+    """
+    crowded = mixed.where(F.col("single") > SORTED).select("trigger")
+    tasks = 1 + (mixed.agg(F.sum("single")).first()[0] or 0) // SORTED
+    schema = "digest bigint, phrase bigint, first int, last int"
+    if crowded.isEmpty():
+        return spelled.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(tasks))).applyInPandas(sort_suffixes, schema)
+    sorted_ones = spelled.join(crowded, "trigger", "left_anti").groupBy(F.pmod(F.xxhash64("trigger"), F.lit(tasks))).applyInPandas(sort_suffixes, schema)
+    starts = F.sequence(F.lit(0), F.octet_length("body") - LENGTH)
+    strings = spelled.join(crowded, "trigger").select(
+        "digest", "trigger", "phrase", "single", F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.substring("body", i + 1, F.lit(LENGTH))))).alias("at", "string"))
+    twice = strings.groupBy("trigger", "string").count().where("count > 1").select("trigger", "string")
+    counted = strings.where("single").join(twice, ["trigger", "string"]).select("digest", "phrase", F.col("at").alias("first"), F.col("at").alias("last"))
+    return sorted_ones.unionByName(counted)
+
+
+def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
+    """The runs of repeated strings, from a suffix array over all phrases of one task.
+
+    Doubling the depth ranks all suffixes by their first 8, 16, 32, 64 and 128 bytes.  Two ranks at that
+    depth, which overlap, then rank them by ``LENGTH`` bytes, and repeated strings have equal ranks.
+    """
+    sizes = rows["body"].str.len().to_numpy()
+    data = np.frombuffer(b"".join(rows["body"]), np.uint8)
+    rank = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        rank = rank << np.uint64(8) | data[i : i + len(rank)]
+    rank, depth = ranked(rank), 8
+    while 2 * depth <= LENGTH:
+        rank, depth = ranked(rank[:-depth].astype(np.uint64) << np.uint64(32) | rank[depth:]), 2 * depth
+    rest = LENGTH - depth
+    rank = ranked(rank[:-rest].astype(np.uint64) << np.uint64(32) | rank[rest:])
+    # Only the strings that lie within a phrase count, not those that reach into the next one.
+    counts = sizes - LENGTH + 1
+    row = np.repeat(np.arange(len(rows)), counts)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    rank = rank[np.repeat(np.cumsum(sizes) - sizes, counts) + at]
+    repeated = (np.bincount(rank)[rank] > 1) & rows["single"].to_numpy(bool)[row]
+    row, at = row[repeated], at[repeated]
+    breaks = np.flatnonzero((np.diff(row) != 0) | (np.diff(at) != 1))
+    first, last = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(row) - 1]])
+    if not len(row):
+        first = last = np.zeros(0, np.int64)
+    return pd.DataFrame({"digest": rows["digest"].to_numpy()[row[first]], "phrase": rows["phrase"].to_numpy()[row[first]], "first": at[first], "last": at[last]})
+
+
+def ranked(keys: np.ndarray) -> np.ndarray:
+    """The rank of every key among the different ones."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    rank = np.empty(len(keys), np.uint32)
+    rank[order] = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
+    return rank
 
 
 def list_phrases():
@@ -152,45 +220,53 @@ def list_phrases():
     return step
 
 
-def list_strings():
-    """Step over texts that lists the strings which neither their trigger nor their phrase decides."""
+def spell_phrases():
+    """Step over texts that spells out the phrases which neither their trigger nor the parse decides, and one of
+    each repeated phrase to compare them with."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, strings = [], []
+        row, triggers, phrases, single, bodies = [], [], [], [], []
         known = zip(*(batch.column(c).to_pylist() for c in ("triggers", "phrases", "spelled")), strict=True)
-        for i, (body, sets) in enumerate(zip(binary_texts(batch, "text"), known, strict=True)):
-            triggers, phrases, spelled = map(hash_set, sets)
-            once, repeated = [], []
+        for i, (body, sets) in enumerate(zip(unpacked(batch, "text"), known, strict=True)):
+            known_triggers, repeated, spelled = map(hash_set, sets)
             for part in parse(body):
-                starts = open_strings(part, triggers, phrases)[1]
-                once.append(part.hashes(starts, starts + LENGTH))
-                starts = np.flatnonzero(np.repeat(within(part.phrase_hash, spelled), part.last - part.first + 1))
-                repeated.append(part.hashes(starts, starts + LENGTH))
-            values = twice(np.concatenate([*once, *repeated, *repeated]))
-            row.append(np.full(len(values), i))
-            strings.append(values)
+                alone = within(part.trigger_hash, known_triggers) & ~within(part.phrase_hash, repeated)
+                chosen = np.flatnonzero(alone | within(part.phrase_hash, spelled))
+                row.append(np.full(len(chosen), i))
+                triggers.append(part.trigger_hash[chosen])
+                phrases.append(part.phrase_hash[chosen])
+                single.append(alone[chosen])
+                bodies += [body[a:b] for a, b in zip((part.at + part.first[chosen]).tolist(), (part.at + part.last[chosen] + LENGTH).tolist(), strict=True)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("digest").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(strings).view(np.int64))], ["digest", "string"])
+            [batch.column("digest").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(triggers).view(np.int64)),
+             pa.array(np.concatenate(phrases).view(np.int64)), pa.array(np.concatenate(single)), pa.array(bodies, pa.binary())],
+            ["digest", "trigger", "phrase", "single", "body"])
 
     return step
 
 
 def cut_repeats(text: str, own: list[str]):
-    """Step over texts that cuts out what repeated phrases and strings cover."""
+    """Step over texts that cuts out what repeated phrases and runs of repeated strings cover."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, spans, kept = [], [], []
-        known = zip(*(batch.column(c).to_pylist() for c in ("_triggers", "_phrases", "_strings")), strict=True)
-        for body, (triggers, phrases, strings) in zip(binary_texts(batch, text), known, strict=True):
+        bodies = unpacked(batch, text)
+        known = zip(batch.column("_phrases").to_pylist(), batch.column("_runs").to_pylist(), strict=True)
+        for body, (phrases, runs) in zip(bodies, known, strict=True):
+            body = body or b""
             edges = np.zeros(len(body) + 1, np.int64)
-            if triggers:
-                triggers, phrases, strings = hash_set(triggers), hash_set(phrases), hash_set(strings)
+            if phrases or runs:
+                phrases = hash_set(phrases)
+                single = hash_set([run["phrase"] for run in runs or []])
                 for part in parse(body):
-                    repeated, starts = open_strings(part, triggers, phrases)
-                    repeated[starts[within(part.hashes(starts, starts + LENGTH), strings)]] = True
-                    starts = np.flatnonzero(repeated) + part.at
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + LENGTH, -1)
+                    whole = within(part.phrase_hash, phrases)
+                    np.add.at(edges, part.at + part.first[whole], 1)
+                    np.add.at(edges, part.at + part.last[whole] + LENGTH, -1)
+                    at = {int(part.phrase_hash[i].view(np.int64)): part.at + int(part.first[i]) for i in np.flatnonzero(within(part.phrase_hash, single))}
+                    for run in runs or []:
+                        if run["phrase"] in at:
+                            edges[at[run["phrase"]] + run["first"]] += 1
+                            edges[at[run["phrase"]] + run["last"] + LENGTH] -= 1
             covered = np.concatenate([[False], np.cumsum(edges[:-1]) > 0, [False]])
             turns = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
             spans.append([{"start": a, "stop": b} for a, b in turns.tolist()])
@@ -198,6 +274,7 @@ def cut_repeats(text: str, own: list[str]):
             kept.append(np.frombuffer(body, np.uint8)[~covered[1:-1]].tobytes())
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
         found = [pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())]
-        return pa.RecordBatch.from_arrays([*(batch.column(name) for name in own), *found], [*own, "n_bytes", "spans", "kept"])
+        plain = pa.array(bodies, pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([*(plain if name == text else batch.column(name) for name in own), *found], [*own, "n_bytes", "spans", "kept"])
 
     return step
