@@ -1,8 +1,10 @@
 """Repeats, near copies and near vectors against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from watermill.llm import near_copies as copies
@@ -37,9 +39,9 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, text, -1) for i, text in enumerate(texts)], "doc_id long, text string, kept int").repartition(4)
 
 
-@pytest.mark.parametrize("sorted_phrases", [25_000, 3])
-def test_every_byte_of_a_repeated_string_goes(documents, texts, monkeypatch, sorted_phrases):
-    monkeypatch.setattr(repeats, "SORTED", sorted_phrases)
+@pytest.mark.parametrize("crowded", [25_000, 3])
+def test_every_byte_of_a_repeated_string_goes(documents, texts, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     bodies = [(text or "").encode() for text in texts]
     seen: dict[bytes, int] = {}
     for body in bodies:
@@ -56,6 +58,23 @@ def test_every_byte_of_a_repeated_string_goes(documents, texts, monkeypatch, sor
         assert row.n_bytes == len(body) and row.text == texts[row.doc_id]
 
 
+@pytest.mark.parametrize("phrases", [50, 9000])
+def test_suffix_arrays_of_any_size_find_the_repeated_strings(phrases):
+    rng = random.Random(phrases)
+    # Made up for the test: phrases that share stretches of a common text, some just long enough.
+    common = "".join(rng.choices("ab", k=3000))
+    bodies = []
+    for i in range(phrases):
+        start, size = rng.randrange(2700), rng.choice([150, 199, 200, 201, 240])
+        bodies.append(f"{i:060d}{common[start : start + size]}{i:060d}".encode())
+    rows = pd.DataFrame({"digest": range(phrases), "phrase": range(phrases), "single": [i % 7 > 0 for i in range(phrases)], "body": bodies})
+    seen = Counter(body[i : i + LENGTH] for body in bodies for i in range(len(body) - LENGTH + 1))
+    expected = {(k, i) for k, body in enumerate(bodies) if k % 7 for i in range(len(body) - LENGTH + 1) if seen[body[i : i + LENGTH]] > 1}
+    found = repeats.sort_suffixes(rows)
+    assert {(row.digest, i) for row in found.itertuples() for i in range(row.first, row.last + 1)} == expected
+    assert len(found) <= phrases
+
+
 def roots_of(pairs, items):
     root = {item: item for item in items}
     for _ in items:

@@ -32,8 +32,10 @@ TRIGGER = 32
 # Positions parsed at once; a longer text is parsed in parts.
 PART_BITS = 20
 PLACE = np.uint64((1 << PART_BITS + 1) - 1)
-# Phrases in one suffix array, about 300 bytes each.  Of a trigger with more of them, strings are counted by hash.
-SORTED = 25_000
+# Phrases in one suffix array, of about 300 bytes each.
+SORTED = 5_000
+# Of a trigger with more phrases than this, strings are counted by their hashes.
+CROWDED = 25_000
 
 
 @dataclass
@@ -124,7 +126,8 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     found = written(listed.join(triggers, "trigger"), "phrases")
     phrases = found.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min("digest").alias("speller"))
     # Where a trigger also has phrases that occur once, one text spells out its repeated phrases.
-    mixed = written(phrases.where("n = 1").groupBy("trigger").agg(F.count("*").alias("single")), "mixed-triggers")
+    mixed = written(phrases.groupBy("trigger").agg(F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("phrases"))
+                    .where("single > 0"), "mixed-triggers")
     whole = phrases.where("n > 1").join(mixed, "trigger", "left").select(
         "phrase", F.when(F.col("single").isNotNull(), F.col("speller")).alias("speller"), F.lit(True).alias("whole"))
     known = written(found.join(whole, "phrase", "left").groupBy("digest").agg(
@@ -145,8 +148,8 @@ def repeated_runs(spelled: DataFrame, mixed: DataFrame) -> DataFrame:
     Equal strings have equal triggers, so the phrases of one trigger meet in one suffix array.  A trigger
     with too many phrases for that has its strings counted by their hashes, which Spark can spread.
     """
-    crowded = mixed.where(F.col("single") > SORTED).select("trigger")
-    tasks = 1 + (mixed.agg(F.sum("single")).first()[0] or 0) // SORTED
+    crowded = mixed.where(F.col("phrases") > CROWDED).select("trigger")
+    tasks = 1 + (mixed.agg(F.sum("phrases")).first()[0] or 0) // SORTED
     schema = "digest bigint, phrase bigint, first int, last int"
     if crowded.isEmpty():
         return spelled.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(tasks))).applyInPandas(sort_suffixes, schema)
@@ -162,30 +165,36 @@ def repeated_runs(spelled: DataFrame, mixed: DataFrame) -> DataFrame:
 def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     """The runs of repeated strings, from a suffix array over all phrases of one task.
 
-    Doubling the depth ranks all suffixes by their first 8, 16, 32, 64 and 128 bytes.  Two ranks at that
-    depth, which overlap, then rank them by ``LENGTH`` bytes, and repeated strings have equal ranks.
+    Suffixes are ranked by their first 8 bytes.  The ranks of two or three places in a row then rank them by
+    twice or three times as many, up to ``LENGTH`` bytes.  Repeated strings have equal ranks in the end.
     """
     sizes = rows["body"].str.len().to_numpy()
-    data = np.frombuffer(b"".join(rows["body"]), np.uint8)
-    rank = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        rank = rank << np.uint64(8) | data[i : i + len(rank)]
-    rank, depth = ranked(rank), 8
-    while 2 * depth <= LENGTH:
-        rank, depth = ranked(rank[:-depth].astype(np.uint64) << np.uint64(32) | rank[depth:]), 2 * depth
-    rest = LENGTH - depth
-    rank = ranked(rank[:-rest].astype(np.uint64) << np.uint64(32) | rank[rest:])
-    # Only the strings that lie within a phrase count, not those that reach into the next one.
+    # Only strings that lie within a phrase count, not those that reach into the next one.
     counts = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(rows)), counts)
     at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    rank = rank[np.repeat(np.cumsum(sizes) - sizes, counts) + at]
+    strings = np.repeat(np.cumsum(sizes) - sizes, counts) + at
+    data = np.frombuffer(b"".join(rows["body"]), np.uint8)
+    keys = np.zeros(len(data) - 7, np.uint64)
+    for i in range(8):
+        keys = keys << np.uint64(8) | data[i : i + len(keys)]
+    # As many ranks as fit into 64 bits.
+    together = 3 if len(data) <= 1 << 21 else 2
+    depth = 8
+    while depth < LENGTH:
+        rank = ranked(keys).astype(np.uint64)
+        deeper = min(LENGTH, together * depth)
+        places = strings if deeper == LENGTH else np.arange(len(rank) - (deeper - depth))
+        keys = np.zeros(len(places), np.uint64)
+        for i in range(together):
+            keys = keys << np.uint64(64 // together) | rank[places + i * (deeper - depth) // (together - 1)]
+        depth = deeper
+    rank = ranked(keys)
     repeated = (np.bincount(rank)[rank] > 1) & rows["single"].to_numpy(bool)[row]
     row, at = row[repeated], at[repeated]
-    breaks = np.flatnonzero((np.diff(row) != 0) | (np.diff(at) != 1))
-    first, last = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(row) - 1]])
-    if not len(row):
-        first = last = np.zeros(0, np.int64)
+    opens = np.ones(len(row), bool)
+    opens[1:] = (np.diff(row) != 0) | (np.diff(at) != 1)
+    first, last = np.flatnonzero(opens), np.flatnonzero(np.append(opens[1:], True)[: len(row)])
     return pd.DataFrame({"digest": rows["digest"].to_numpy()[row[first]], "phrase": rows["phrase"].to_numpy()[row[first]], "first": at[first], "last": at[last]})
 
 
