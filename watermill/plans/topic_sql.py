@@ -146,3 +146,8 @@ SELECT topic, date_trunc('minute', append_time) AS minute_start, count(*) AS rec
        count(*) FILTER (WHERE error IS NULL AND M >= we + 10000) AS dropped,
        max(M - ms) FILTER (WHERE error IS NULL) AS max_lag_ms
 FROM m2 GROUP BY ALL"""
+
+# The delivery delay of every valid record, from which trailing quantiles are checked.
+RECORD_DELAYS_SQL = _DECODED + """
+SELECT partition, "offset", ms AS t, epoch_us(append_time) // 1000 - ms AS delay
+FROM d WHERE topic = 'events' AND error IS NULL"""

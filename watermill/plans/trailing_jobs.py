@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watermill.functions.codec import decode_flagged
 from watermill.functions.timefmt import from_millis, millis
 from watermill.operators import trailing as tr
 from watermill.operators.scan import Cuts, cut_points, join_keyed
+from watermill.operators.trailing_quantiles import trailing_quantiles
 from watermill.plans.arrival_jobs import counted_arrivals
 from watermill.settings import materialize
-from watermill.sources.tables import table, unique_arrivals
+from watermill.sources.tables import messages, table, topic_records, unique_arrivals, unique_messages
 
 MINUTE_MS = 60_000
 
@@ -74,3 +76,19 @@ def last_view_before_click(spark: SparkSession, folder: str, span_minutes: float
     return found.where("event_type = 'click'").select(
         "seq", "user_id", from_millis("t").alias("event_time"), F.col("view.seq").alias("view_seq"),
         (F.col("t") - F.col("view.t")).alias("gap_ms"))
+
+
+def trailing_delay_quantiles(spark: SparkSession, folder: str, topic: str = "events", span_minutes: float = 30) -> DataFrame:
+    """For every valid record of a topic: the median and 95th percentile of delivery delay in its trailing 30 minutes.
+
+    A record's delay is the time from its event to its arrival.  Redeliveries count again; both figures are
+    delays of the frame whose rank is off by less than 1 % of its records.
+    """
+    records = unique_messages(topic_records(messages(spark, folder, ["topic", "partition", "offset", "append_time", "value"]), topic))
+    decoded = decode_flagged(records, keep=["partition", "offset", "append_time"]).where(F.col("error").isNull())
+    rows = materialize(decoded.select("partition", "offset", millis("event_time").alias("t"),
+                                      (millis("append_time") - millis("event_time")).alias("delay")))
+    frames = trailing_quantiles(rows, "delay", (0.5, 0.95), int(span_minutes * MINUTE_MS))
+    return rows.join(frames, "t").select(
+        "partition", "offset", from_millis("t").alias("event_time"), F.col("trailing_count").alias("event_count"),
+        F.col("trailing_quantiles")[0].alias("p50_ms"), F.col("trailing_quantiles")[1].alias("p95_ms"))
