@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watermill.operators.scan import Scan, running
+from watermill.settings import materialize
 from watermill.sources.tables import table
 
 RESULTS_LOGGER = "window.results"
@@ -51,3 +53,29 @@ def settle_window_log(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("event_count", key).alias("last_count"),
     ).select("job_id", "window_start", "window_end", "firings", "first_count",
              F.col("last_count").alias("final_count"))
+
+
+def job_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: its first and last log line, windows, settled events, corrections, silent time and errors.
+
+    Silent time lies between a job's earliest window start and latest window end, but in none of its windows;
+    it is null for a job without a window that ends after its start.  Jobs that logged no result are listed too.
+    """
+    log = table(spark, folder, "window_log", ["log_time", "job_id", "host", "level", "logger", "message"])
+    jobs = log.groupBy("job_id").agg(F.min("log_time").alias("first_log"), F.max("log_time").alias("last_log"))
+    # Only error lines are shuffled to find rows that repeat.
+    errors = log.where(F.col("level") == "ERROR").dropDuplicates().groupBy("job_id").agg(F.count(F.lit(1)).alias("errors"))
+
+    settled = materialize(settle_window_log(spark, folder))
+    results = settled.groupBy("job_id").agg(F.count(F.lit(1)).alias("windows"), F.sum("final_count").alias("events"),
+                                            (F.sum("firings") - F.count(F.lit(1))).alias("corrections"))
+    # One row for each start, with the latest end of its windows.
+    spans = settled.where("window_end > window_start").select(
+        "job_id", F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("end"))
+    covered = running(spans, "start", [Scan("until", "end", "max", inclusive=False)], ["job_id"])
+    gap = F.greatest(F.col("start") - F.coalesce("until", "start"), F.lit(0))
+    silent = covered.groupBy("job_id").agg(F.floor(F.sum(gap) / 1000).cast("bigint").alias("silent_ms"))
+
+    report = jobs.join(results, "job_id", "left").join(silent, "job_id", "left").join(errors, "job_id", "left")
+    return report.na.fill(0, ["windows", "events", "corrections", "errors"]).select(
+        "job_id", "first_log", "last_log", "windows", "events", "corrections", "silent_ms", "errors")

@@ -151,3 +151,21 @@ FROM m2 GROUP BY ALL"""
 RECORD_DELAYS_SQL = _DECODED + """
 SELECT partition, "offset", ms AS t, epoch_us(append_time) // 1000 - ms AS delay
 FROM d WHERE topic = 'events' AND error IS NULL"""
+
+EVENT_HISTORY_SQL = _DECODED + """,
+e AS (SELECT *, js->>'$.event_id' AS event_id, row_number() OVER (PARTITION BY js->>'$.event_id' ORDER BY append_time, partition, "offset") AS n
+      FROM d WHERE topic = 'events' AND error IS NULL)
+SELECT event_id, max(js->>'$.user_id') FILTER (WHERE n = 1) AS user_id, max(js->>'$.event_type') FILTER (WHERE n = 1) AS event_type,
+       make_timestamp(max(ms) FILTER (WHERE n = 1) * 1000) AS event_time, count(*) AS deliveries,
+       min(append_time) AS first_append, max(append_time) AS last_append
+FROM e GROUP BY event_id"""
+
+# Restates both repairs: other keys are left out, and a time without a zone is read as UTC.
+REPAIR_QUARANTINE_SQL = _DECODED + rf""",
+r AS (SELECT *, CASE WHEN error IN ('extra_field', 'bad_time') THEN coalesce(ms, CASE
+               WHEN tt = 'VARCHAR' AND regexp_full_match(tx, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,9}})?')
+               THEN epoch_us(try_cast(regexp_replace(tx, '(\.[0-9]{{3}})[0-9]*', '\1') || 'Z' AS TIMESTAMPTZ)) // 1000 END) END AS mended
+      FROM d WHERE error IS NOT NULL)
+SELECT topic, partition, "offset", error, mended IS NOT NULL AS repaired, CASE WHEN mended IS NOT NULL THEN js->>'$.event_id' END AS msg_key,
+       CASE WHEN mended IS NOT NULL THEN {_encoded("(js->>'$.event_id')", "(js->>'$.user_id')", "(js->>'$.event_type')", "mended * 1000")} END AS value
+FROM r"""
