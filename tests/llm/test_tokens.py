@@ -2,10 +2,12 @@
 
 import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from watermill.llm import bpe, packing, token_files
@@ -24,22 +26,30 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
 
 
-def library_ids(name: str, text: str | None) -> list[int]:
-    from tokenizers import Tokenizer
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary_text(name))
 
-    return Tokenizer.from_str(vocabulary_text(name)).encode(text or "", add_special_tokens=False).ids
 
+def library_ids(name: str, text: str | None) -> list[int]:
+    return library(name).encode(text or "", add_special_tokens=False).ids
 
-def test_merging_pairs_gives_the_librarys_ids_and_names(documents):
-    from tokenizers import Tokenizer
 
-    library = Tokenizer.from_str(vocabulary_text("word_bpe_49k.json"))
+def test_merging_pairs_gives_the_librarys_ids_and_names(documents):
     rows = bpe.encode_decode(documents, vocabulary_text("word_bpe_49k.json")).collect()
     assert len(rows) == len(ODD_TEXTS)
     for row in rows:
         ids = library_ids("word_bpe_49k.json", ODD_TEXTS[3 if row.doc_id is None else row.doc_id])
         assert row.ids == ids
-        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert row.decoded == library("word_bpe_49k.json").decode(ids, skip_special_tokens=False)
+
+
+def test_every_character_cuts_words_as_the_library_does():
+    characters = [chr(i) for i in [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]]
+    coder = bpe.WordBpe(vocabulary_text("word_bpe_49k.json"))
+    for at in range(0, len(characters), 5000):
+        text = ".".join(f"a{c}a" for c in characters[at : at + 5000])
+        assert np.frombuffer(coder.encode([text])[0], "<u4").tolist() == library_ids("word_bpe_49k.json", text)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -9,19 +9,17 @@ n symbols takes O(n log n) steps, however long it is.
 from __future__ import annotations
 
 import json
-import unicodedata
+import re
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from watermill.llm.texts import map_batches, texts
-from watermill.llm.tokens import WHITE_SPACE, TextEncoder, id_bytes, id_lists
+from watermill.llm.tokens import TextEncoder, id_bytes, id_lists
 
-# How this vocabulary cuts a lower-case text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^" + WHITE_SPACE + r"\p{L}\p{N}]+")
 WORD_END = "</w>"
 # Words remembered per process.
 KNOWN_WORDS = 300_000
@@ -31,19 +29,12 @@ PLACE = (1 << PLACE_BITS) - 1
 NO_MERGE = 1 << 62
 
 
-def byte_letters() -> list[str]:
-    """The printable letter that stands for each byte in a byte-level vocabulary.
+class WordBpe:
+    """Encoder and decoder of one vocabulary, given as the text of its JSON file.
 
-    Printable Latin-1 characters stand for themselves, the other bytes for the letters from
-    U+0100 on, in order.
+    The file also says how texts are normalised and cut into words.  The tokenizers library does
+    that, as its Unicode tables tell which characters are letters; pairs are merged here.
     """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
-
-
-class WordBpe:
-    """Encoder and decoder of one vocabulary, given as the text of its JSON file."""
 
     def __init__(self, vocabulary: str) -> None:
         spec = json.loads(vocabulary)
@@ -54,10 +45,12 @@ class WordBpe:
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
             self._rank.setdefault((ids[left], ids[right]), rank)
             self._merged.append(ids[left + right])
-        letters = byte_letters()
-        self._inner = [ids[letter] for letter in letters]
-        self._last = [ids[letter + WORD_END] for letter in letters]
-        self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
+        # A word comes as one letter for each of its bytes.
+        self._last = {name[0]: i for name, i in ids.items() if name[1:] == WORD_END}
+        self._inner = {letter: ids[letter] for letter in self._last}
+        rules = Tokenizer.from_str(vocabulary)
+        self._normalize, self._cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
         self._words: dict[str, bytes] = {}
         self.encode = TextEncoder(self._encode_parts)
 
@@ -75,10 +68,7 @@ class WordBpe:
         return b"".join(id_bytes([self._special[x]]) if x in self._special else self._encode_plain(x) for x in found)
 
     def _encode_plain(self, text: str) -> bytes:
-        text = unicodedata.normalize("NFC", text)
-        # Letter by letter where a capital sigma could take its form at a word's end.
-        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        return b"".join(map(self._encode_word, WORD.findall(text)))
+        return b"".join(self._encode_word(word) for word, _ in self._cut(self._normalize(text)))
 
     def _encode_word(self, word: str) -> bytes:
         ids = self._words.get(word)
@@ -90,9 +80,8 @@ class WordBpe:
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word: merge the leftmost pair of lowest rank until none can be merged."""
-        data = word.encode()
-        symbols = [self._inner[byte] for byte in data]
-        symbols[-1] = self._last[data[-1]]
+        symbols = [self._inner[letter] for letter in word]
+        symbols[-1] = self._last[word[-1]]
         n = len(symbols)
         if n == 1:
             return symbols
