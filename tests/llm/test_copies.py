@@ -8,12 +8,11 @@ import pandas as pd
 import pytest
 
 from watermill.llm import near_copies as copies
-from watermill.llm import repeats
+from watermill.llm import repeats, vectors
 from watermill.llm.components import components
 from watermill.llm.darts import signatures
 from watermill.llm.near_copies import near_copies, shingles
 from watermill.llm.repeats import LENGTH, remove_repeats
-from watermill.llm.vectors import near_vectors
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -145,25 +144,41 @@ def test_components_follow_long_paths(spark):
     assert roots == {**dict.fromkeys(range(41), 0), 70: 70, 80: 70, 90: 70}
 
 
-def test_vector_links_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [vectors.BLOCK, 7])
+def test_vector_links_are_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((6, 16))
-    vectors = [(centres[i % 6] + 0.04 * rng.standard_normal(16)).tolist() for i in range(120)]
+    parts = [(centres[i % 6] + 0.04 * rng.standard_normal(16)).tolist() for i in range(120)]
     # Made up for the test: vectors that cannot be compared, and copies.
-    vectors += [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1e200] * 16, [2e200] * 16, vectors[0], vectors[0]]
-    labels = [i % 2 if i % 11 else None for i in range(len(vectors))]
-    rows = [(i, vector, label, "extra") for i, (vector, label) in enumerate(zip(vectors, labels, strict=True))]
+    parts += [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1e200] * 16, [2e200] * 16, parts[0], parts[0]]
+    labels = [i % 2 if i % 11 else None for i in range(len(parts))]
+    rows = [(i, vector, label, "extra") for i, (vector, label) in enumerate(zip(parts, labels, strict=True))]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, links string")
     pairs = []
-    usable = [i for i, v in enumerate(vectors) if v and labels[i] is not None and None not in v and np.isfinite(v).all() and any(v)]
-    unit = {i: np.array(vectors[i]) / max(map(abs, vectors[i])) for i in usable}
+    usable = [i for i, v in enumerate(parts) if v and labels[i] is not None and None not in v and np.isfinite(v).all() and any(v)]
+    unit = {i: np.array(parts[i]) / max(map(abs, parts[i])) for i in usable}
     unit = {i: v / np.linalg.norm(v) for i, v in unit.items()}
     for a in usable:
         pairs += [(a, b) for b in usable if b < a and labels[a] == labels[b] and unit[a] @ unit[b] >= 0.98]
-    roots = roots_of(pairs, range(len(vectors)))
-    found = near_vectors(df).collect()
+    roots = roots_of(pairs, range(len(parts)))
+    found = vectors.near_vectors(df).collect()
     assert {row.vec_id: row.component_id for row in found} == roots
     assert sum(row.n_links for row in found) == 2 * len(pairs)
+    assert vectors.near_vectors(df.where("false")).count() == 0
+
+
+def test_buckets_suit_the_number_of_vectors():
+    rng = np.random.default_rng(8)
+    for rows in (0, 1_000, 30_000):
+        hashing = vectors.Hashing.suited(rows, 0.98)
+        one, noise = rng.standard_normal((2, 2000, 32))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        noise -= (noise * one).sum(axis=1, keepdims=True) * one
+        other = 0.98 * one + (1 - 0.98**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+        met = (hashing.buckets(one) == hashing.buckets(other)).any(axis=1)
+        strangers = hashing.buckets(one) == hashing.buckets(np.roll(one, 1, axis=0))
+        assert met.mean() > 0.99 and strangers.mean() * rows < 100
 
 
 def test_empty_tables(documents):

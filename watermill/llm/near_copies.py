@@ -10,8 +10,6 @@ compared as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from watermill.llm.components import components
 from watermill.llm.darts import signatures
 from watermill.llm.rolling import StretchHash, mix
-from watermill.llm.texts import Batches, binary_texts, map_batches, small_batches
+from watermill.llm.texts import Batches, binary_texts, by_group, map_batches, small_batches
 from watermill.settings import materialize, new_run_dir
 
 WORDS, THRESHOLD = 5, 0.8
@@ -203,22 +201,6 @@ def similar_classes(rows: pa.Table, least: int, threshold: float) -> list[tuple[
     return found
 
 
-def by_group(batches: Batches) -> Iterator[pa.Table]:
-    """The rows of each ``group``, from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        group = batch.column("group").to_numpy()
-        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            part = batch.slice(start, end - start)
-            if held and held[0].column("group")[0] != part.column("group")[0]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(part)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def signature_bytes(rows: pa.Table) -> np.ndarray:
     """The signatures as a row of coordinates for each text."""
     return np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), BANDS * ROWS)

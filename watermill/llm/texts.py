@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,27 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def by_group(batches: Batches, *columns: str) -> Iterator[pa.Table]:
+    """The rows of each group, from batches sorted by the whole numbers in ``columns`` (default: ``group``)."""
+    columns = columns or ("group",)
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in columns])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(batch)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if start == end:
+                continue
+            key = tuple(keys[:, start])
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def binary_texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
