@@ -26,7 +26,7 @@ from watermill.settings import materialize
 # Vectors of one bucket that a task compares with as many others at once.
 BLOCK = 1_000
 # Unrelated vectors that may share a bucket, and the share of pairs at the threshold that may meet nowhere.
-STRANGERS, MISSED = 20, 0.0001
+STRANGERS, MISSED = 1, 0.0001
 
 
 @dataclass(frozen=True)
