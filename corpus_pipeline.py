@@ -16,6 +16,16 @@ from watermill.llm.texts import read, small_batches
 from watermill.settings import new_run_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``text`` under names that no operator uses."""
+    return docs.select(*[F.col(f"`{name}`").alias(name if name == "text" else f"_own{i}") for i, name in enumerate(docs.columns)])
+
+
+def given_back(df: DataFrame, names: list[str]) -> DataFrame:
+    """The columns ``names`` that ``set_aside`` renamed, without those that an operator added."""
+    return df.select(*[F.col(name if name == "text" else f"_own{i}").alias(name) for i, name in enumerate(names)])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.good_texts(docs)
@@ -26,7 +36,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     small_batches(spark)
     labels = read(spark, folder, "labels", "doc_id", "toxic").withColumnRenamed("toxic", "grade")
     model = toxicity.fit_severity(toxicity.labelled_texts(docs, labels))
-    return toxicity.score_toxicity(docs, model).where("not toxic").select(*docs.columns)
+    return given_back(toxicity.score_toxicity(set_aside(docs), model).where("not toxic"), docs.columns)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +47,10 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without the passages that occur more than once; characters cut in half go too."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(set_aside(docs))
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = cut.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text")))
-    return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    changed = given_back(cut.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))), docs.columns)
+    return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
