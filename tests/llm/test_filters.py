@@ -42,7 +42,9 @@ def test_url_rules_and_model(spark):
     assert pages.where(~F.col("rule_verdict").eqNullSafe(F.col("expected"))).count() == 0
     known = spark.createDataFrame([(f"http://{'good' if i % 2 else 'spam'}{i}.org/", i % 2 == 1) for i in range(400)], "url string, ok boolean")
     model = urls.fit_urls(known, F.col("ok"))
-    judged = {row.url: row.verdict for row in urls.judge_urls(pages, model).collect()}
+    clashing = pages.withColumns({"ratio": F.lit("own"), "verdict": F.lit("own")})
+    judged = {row.url: row.verdict for row in urls.judge_urls(clashing, model).collect()}
+    assert urls.judge_urls(clashing.where("false"), model).count() == 0
     assert judged["http://x.com/"] == "allow"
     assert model.ratio("http://good999.org/") > model.threshold > model.ratio("http://spam999.org/")
 

@@ -105,7 +105,7 @@ def test_the_pipeline_ends_in_whole_sequences(spark, documents):
 
 
 def test_lengths_that_cannot_be_packed_have_no_place(spark):
-    df = spark.createDataFrame([(1, 5), (2, None), (3, 0), (4, 99), (5, 5), (5, 5)], "id long, length int")
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 0), (4, 99), (5, 5), (5, 5)], "id long, length int").withColumn("offset", F.lit("own"))
     rows = packing.pack(df, capacity=10).collect()
     assert sorted(row.id for row in rows if row.sequence_id is None) == [2, 3, 4]
     assert len({row.sequence_id for row in rows if row.sequence_id is not None}) == 2

@@ -115,9 +115,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     """Add ``sequence_id`` and ``offset`` to every piece, filling as few sequences as the method can.
 
     Pieces share a sequence without gaps or overlaps.  All rows are kept, repeated ones too; both
-    columns are null where the length is null, below 1 or above the capacity.  ``pieces`` is
-    written once, so that every step sees the same rows.
+    columns are null where the length is null, below 1 or above the capacity, and replace columns
+    of their names.  ``pieces`` is written once, so that every step sees the same rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     spark = pieces.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = F.when(F.col(length).between(1, capacity), F.col(length)).cast("long")

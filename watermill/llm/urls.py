@@ -136,9 +136,11 @@ def fit_urls(df: DataFrame, accepted: Column, url: str = "url", fit_urls: int =
 def judge_urls(df: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
     """Add ``ratio`` and ``verdict``, ``allow`` or ``block``: the rule's if one fits, else the model's.
 
-    Expects the columns of ``with_rule``.  A null or empty URL has the ratio 0.
+    Expects the columns of ``with_rule``.  A null or empty URL has the ratio 0.  Columns named
+    ``ratio`` or ``verdict`` are replaced.
     """
     spark = df.sparkSession
+    df = df.drop("ratio", "verdict")
     shared = spark.sparkContext.broadcast(model)  # bounded by the URLs of the fit
 
     def make():
