@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from watermill.llm import likelihood, quality, toxicity, urls
+from watermill.llm.texts import hashed_below
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", " \n ", "a b c a b c a b c", "one\ntwo\none\n\n two\ntwo", "# $ x|y <b>", "é è ü", "same", "same", "w " * 300,
@@ -97,6 +98,15 @@ def test_severity_rises_with_toxic_words(spark):
     assert toxicity.score_toxicity(df, toxicity.fit_severity(df.where("grade = 0"))).where("toxic").count() == 0
 
 
+def test_samples_are_those_of_smallest_hash(spark):
+    df = spark.range(20_000).withColumn("url", F.concat(F.lit("u"), "id"))
+    near = df.where(hashed_below(1000, 20_000, "url"))
+    assert 1000 < near.count() < 2000
+    order = [F.xxhash64("url"), "url"]
+    assert near.orderBy(*order).limit(1000).collect() == df.orderBy(*order).limit(1000).collect()
+    assert df.where(hashed_below(1000, 500, "url")).count() == 20_000
+
+
 def test_labelled_texts_are_a_bounded_share_of_the_join(spark):
     documents = spark.createDataFrame([(i, None if i % 5 == 0 else f"text {i}", "x") for i in range(100)], "doc_id long, text string, grade string")
     labels = spark.createDataFrame([(i, i % 2 if i % 3 else None) for i in range(50, 150)], "doc_id long, grade int")

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watermill.settings import new_run_dir
 from watermill.sources.tables import table
@@ -70,6 +71,15 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [value or "" for value in batch.column(column).to_pylist()]
 
 
+def hashed_below(rows: int, total: Column | int, *columns: str) -> Column:
+    """Whether a row's hash of ``columns`` is among the smallest, so that a little over ``rows`` of ``total`` rows remain.
+
+    Sorting only these for a sample of ``rows`` keeps the last task's work apart from the number of partitions.
+    """
+    share = (1.2 * rows + 100) / F.greatest(F.lit(total).cast("double"), F.lit(1.0))
+    return F.xxhash64(*columns) / F.lit(2.0**64) + 0.5 <= share
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder of the cluster's shared storage and read it from there.
 

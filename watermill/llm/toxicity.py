@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watermill.llm.texts import map_batches, small_batches, texts
+from watermill.llm.texts import hashed_below, map_batches, small_batches, texts
 from watermill.settings import materialize
 
 # Words, and runs of exclamation or question marks.
@@ -81,8 +81,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, text: str = "text",
     shuffled; the picked labels, ``fit_rows`` at most, are sent to the texts.
     """
     documents = documents.where(F.col(text).isNotNull())
-    present = labels.dropna().join(documents.select(key), key, "left_semi")
-    picked = present.orderBy(F.xxhash64(key), *[c for c in labels.columns if c != key]).limit(fit_rows)
+    present = materialize(labels.dropna().join(documents.select(key), key, "left_semi"))
+    picked = present.where(hashed_below(fit_rows, present.count(), key)).orderBy(F.xxhash64(key), *[c for c in labels.columns if c != key]).limit(fit_rows)
     return documents.select(key, text).join(F.broadcast(picked), key)
 
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watermill.llm.texts import map_batches, texts
+from watermill.llm.texts import hashed_below, map_batches, texts
+from watermill.settings import materialize
 
 # Upper-case ASCII letters and their lower-case forms.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,9 +115,11 @@ def fit_urls(df: DataFrame, accepted: Column, url: str = "url", fit_urls: int =
     At most ``fit_urls`` distinct URLs of each kind take part, picked by their hash; the n-grams
     of this bounded sample are counted by Spark.  Without URLs of both kinds everything passes.
     """
-    known = df.select(F.col(url).alias("url"), accepted.alias("accepted")).dropna().distinct()
-    picked = [known.where(F.col("accepted") == kind).orderBy(F.xxhash64("url"), "url").limit(fit_urls) for kind in (True, False)]
-    sample = picked[0].union(picked[1]).withColumn("held_out", F.pmod(F.xxhash64(F.lit("threshold"), "url"), F.lit(5)) == 0)
+    known = df.select(F.col(url).alias("url"), accepted.alias("accepted")).dropna()
+    sizes = {row[0]: row[1] for row in known.groupBy("accepted").agg(F.approx_count_distinct("url", 0.02)).collect()}
+    picked = [known.where((F.col("accepted") == kind) & hashed_below(fit_urls, sizes.get(kind, 0), "url")).distinct()
+              .orderBy(F.xxhash64("url"), "url").limit(fit_urls) for kind in (True, False)]
+    sample = materialize(picked[0].union(picked[1])).withColumn("held_out", F.pmod(F.xxhash64(F.lit("threshold"), "url"), F.lit(5)) == 0)
     padded = F.concat(F.lit(START * ORDER), "url")
     grams = F.flatten(F.transform(
         F.sequence(F.lit(ORDER + 1), F.char_length(padded)),
