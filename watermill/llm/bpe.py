@@ -68,6 +68,9 @@ class WordBpe:
         return b"".join(id_bytes([self._special[x]]) if x in self._special else self._encode_plain(x) for x in found)
 
     def _encode_plain(self, text: str) -> bytes:
+        word = text.strip(" \n")
+        if word.isascii() and word.isalpha():  # most texts are such words, which no rule cuts
+            return self._encode_word(word.lower())
         return b"".join(self._encode_word(word) for word, _ in self._cut(self._normalize(text)))
 
     def _encode_word(self, word: str) -> bytes:
