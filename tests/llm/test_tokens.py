@@ -59,6 +59,14 @@ def test_encoding_in_parts_gives_the_ids_of_the_whole(name):
         assert np.frombuffer(encode([text or ""])[0], "<u4").tolist() == library_ids(name, text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together_keep_their_own_ids(name):
+    # Texts made up for the test: NUL characters and special tokens beside, within and between words.
+    made_up = ["one \0 two\0three", "\0", "a,\0 b", "<|endoftext|> x<|startoftext|>y", "", "  ", "\u0301a \x1c b\x85c"]
+    encoded = library_encoder(vocabulary_text(name))(made_up)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [library_ids(name, text) for text in made_up]
+
+
 def test_boundaries_survive_encoding():
     rng = np.random.default_rng(3)
     for n in (1, 2, 511, 513, 3000):

@@ -20,6 +20,8 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 PART = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Parts remembered per process: enough for the frequent words, and a bound on memory.
 KNOWN_PARTS = 400_000
+# Between parts that are encoded as one text: a word of its own.
+GAP = " \0 "
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
@@ -82,7 +84,18 @@ def library_encoder(vocabulary: str) -> TextEncoder:
     def encode_parts(parts: list[str]) -> list[bytes]:
         return [id_bytes(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    return TextEncoder(encode_parts)
+    mark = np.frombuffer(encode_parts([GAP])[0], "<u4")
+    if len(mark) != 1 or encode_parts([" "]) != [b""]:
+        return TextEncoder(encode_parts)
+
+    def encode_joined(parts: list[str]) -> list[bytes]:
+        """Where white space has no ids, parts are encoded faster as one text; the id of NUL tells where each ends."""
+        ids = encode_parts([GAP.join(["" if "\0" in part else part for part in parts])])[0]
+        ends = np.flatnonzero(np.frombuffer(ids, "<u4") == mark[0]) * 4
+        found = [ids[start:end] for start, end in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)]
+        return [encode_parts([part])[0] if "\0" in part else own for part, own in zip(parts, found, strict=True)]
+
+    return TextEncoder(encode_joined)
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
