@@ -184,3 +184,14 @@ def test_buckets_suit_the_number_of_vectors():
 def test_empty_tables(documents):
     none = documents.where("false")
     assert remove_repeats(none).count() == near_copies(none).count() == 0
+
+
+def test_packed_hashes_come_back_in_less_space():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 7, 500, 20_000):
+        hashes = np.unique(rng.integers(0, 1 << 32, size).astype("<u4"))
+        packed = copies.packed_hashes(hashes)
+        assert copies.unpacked_hashes(packed).tolist() == hashes.tolist()
+        assert len(packed) <= 25 * len(hashes) / 8 + 33
+    edges = np.array([0, 1, (1 << 24) - 1, 1 << 24, (1 << 32) - 2, (1 << 32) - 1], "<u4")
+    assert copies.unpacked_hashes(copies.packed_hashes(edges)).tolist() == edges.tolist()

@@ -49,9 +49,26 @@ def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted different 32-bit hashes in 25 bits each and 32 bytes: their lower bytes, then a bitmap of the rising highest ones."""
+    high = np.zeros(len(hashes) + 256, bool)
+    high[(hashes >> 24) + np.arange(len(hashes))] = True
+    return hashes.view(np.uint8).reshape(-1, 4)[:, :3].tobytes() + np.packbits(high).tobytes()
+
+
+def unpacked_hashes(packed: bytes) -> np.ndarray:
+    """The hashes that ``packed_hashes`` packed."""
+    size = (8 * len(packed) - 256) // 25
+    data = np.frombuffer(packed, np.uint8)
+    hashes = np.empty((size, 4), np.uint8)
+    hashes[:, :3] = data[: 3 * size].reshape(-1, 3)
+    hashes[:, 3] = np.flatnonzero(np.unpackbits(data[3 * size :])) - np.arange(size)
+    return hashes.view("<u4").ravel()
+
+
 def sketch(df: DataFrame, text: str, key: str) -> DataFrame:
     """For every row its ``node``, equal for equal texts, its ``buckets``, its ``signature`` (a byte for each
-    coordinate) and its ``shingles`` (sorted 32-bit hashes)."""
+    coordinate) and its ``shingles`` (32-bit hashes, packed)."""
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,7 +83,7 @@ def sketch(df: DataFrame, text: str, key: str) -> DataFrame:
             nodes = [mix(np.array([x.sum(dtype=np.uint64) + np.uint64(len(x))]))[0] if len(x) else None for x in sets]
             ends = np.cumsum([0, *(BANDS if n else 0 for n in sizes)])
             buckets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(buckets[np.array(sizes) > 0].ravel().view(np.int64)))
-            hashes = [np.unique((x >> np.uint64(32)).astype("<u4")).tobytes() for x in sets]
+            hashes = [packed_hashes(np.unique((x >> np.uint64(32)).astype("<u4"))) for x in sets]
             signs = pa.array([row.tobytes() for row in (darts >> np.uint64(40)).astype(np.uint8)], pa.binary())
             return pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array([None if n is None else int(n.view(np.int64)) for n in nodes], pa.int64()), buckets, signs, pa.array(hashes, pa.binary())],
@@ -182,7 +199,7 @@ def open_pairs(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray]:
 
 def similar_classes(rows: pa.Table, least: int, threshold: float) -> list[tuple[int, int]]:
     """Pairs of similar texts that join all classes of a group that have any."""
-    sets = [np.frombuffer(x, "<u4") for x in rows.column("shingles").to_pylist()]
+    sets = [unpacked_hashes(x) for x in rows.column("shingles").to_pylist()]
     hashes = np.unique(np.concatenate(sets))
     sets = [np.searchsorted(hashes, x) for x in sets]
     nodes, roots = rows.column("node").to_numpy(), rows.column("root").to_numpy().copy()
@@ -266,7 +283,7 @@ def compare(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column("shingles").to_pylist(), batch.column("others").to_pylist(), strict=True):
-                both = np.concatenate([np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")])
+                both = np.concatenate([unpacked_hashes(left), unpacked_hashes(right)])
                 total = len(np.unique(both))
                 kept.append(len(both) - total >= threshold * total)
             yield batch.select(["node", "leader"]).filter(pa.array(kept, pa.bool_()))
