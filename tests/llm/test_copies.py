@@ -195,3 +195,16 @@ def test_packed_hashes_come_back_in_less_space():
         assert len(packed) <= 25 * len(hashes) / 8 + 33
     edges = np.array([0, 1, (1 << 24) - 1, 1 << 24, (1 << 32) - 2, (1 << 32) - 1], "<u4")
     assert copies.unpacked_hashes(copies.packed_hashes(edges)).tolist() == edges.tolist()
+
+
+def test_phrases_are_compared_by_whole_strings():
+    rng = np.random.default_rng(8)
+    one, other = (rng.integers(97, 123, 260).astype(np.uint8).tobytes() for _ in range(2))
+
+    def runs(*bodies):
+        rows = pd.DataFrame({"digest": range(len(bodies)), "phrase": range(len(bodies)), "single": True, "body": bodies})
+        return repeats.sort_suffixes(rows)[["digest", "first", "last"]].to_numpy().tolist()
+
+    assert runs(one, other) == []
+    assert runs(one, one[:LENGTH - 1] + other) == []
+    assert runs(one, other + one[:LENGTH + 1]) == [[0, 0, 1], [1, 260, 261]]

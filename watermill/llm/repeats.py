@@ -182,12 +182,16 @@ def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     together = 3 if len(data) <= 1 << 21 else 2
     depth = 8
     while depth < LENGTH:
-        rank = ranked(keys).astype(np.uint64)
+        rank = ranked(keys)
         deeper = min(LENGTH, together * depth)
+        if deeper == LENGTH:
+            # A string whose beginning occurs once does not repeat, and need not be sorted any further.
+            begun_twice = np.bincount(rank)[rank[strings]] > 1
+            row, at, strings = row[begun_twice], at[begun_twice], strings[begun_twice]
         places = strings if deeper == LENGTH else np.arange(len(rank) - (deeper - depth))
         keys = np.zeros(len(places), np.uint64)
         for i in range(together):
-            keys = keys << np.uint64(64 // together) | rank[places + i * (deeper - depth) // (together - 1)]
+            keys = keys << np.uint64(64 // together) | rank[places + i * (deeper - depth) // (together - 1)].astype(np.uint64)
         depth = deeper
     rank = ranked(keys)
     repeated = (np.bincount(rank)[rank] > 1) & rows["single"].to_numpy(bool)[row]
