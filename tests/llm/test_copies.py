@@ -208,3 +208,24 @@ def test_phrases_are_compared_by_whole_strings():
     assert runs(one, other) == []
     assert runs(one, one[:LENGTH - 1] + other) == []
     assert runs(one, other + one[:LENGTH + 1]) == [[0, 0, 1], [1, 260, 261]]
+
+
+def test_only_suffixes_from_triggers_are_sorted(monkeypatch):
+    rng = np.random.default_rng(9)
+    bodies = [rng.integers(97, 123, 400).astype(np.uint8).tobytes() for _ in range(50)]
+    sorted_ones = []
+    monkeypatch.setattr(repeats, "ranked", lambda keys, ranked=repeats.ranked: sorted_ones.append(len(keys)) or ranked(keys))
+    found = repeats.sort_suffixes(pd.DataFrame({"digest": range(51), "phrase": range(51), "single": True, "body": [*bodies, bodies[0]]}))
+    assert found[["digest", "first", "last"]].to_numpy().tolist() == [[0, 0, 200], [50, 0, 200]]
+    # Each string is numbered once, by the suffixes beside its trigger.
+    assert sorted_ones == [51 * 201]
+
+
+def test_copied_texts_are_spelled_out_once(spark, monkeypatch):
+    passage = " ".join(words(7, 200))
+    rows = [(i, passage) for i in range(30)] + [(30, f"{passage[:600]} another end {passage[700:]}")]
+    spelled = []
+    monkeypatch.setattr(repeats, "repeated_runs", lambda df, mixed, runs=repeats.repeated_runs: spelled.append(df) or runs(df, mixed))
+    cut = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(row.kept == b"" for row in cut.where("doc_id < 30").collect())
+    assert spelled[0].count() == spelled[0].dropDuplicates(["digest", "phrase"]).count() > 0

@@ -10,7 +10,8 @@ most of the work is done once for each phrase of the dictionary instead of each
 3. Where a repeated passage begins or ends within a phrase, the phrase is spelled out.  Suffix arrays over
    the phrases spelled out, one for each share of the triggers, put equal strings side by side.
 
-Suffixes are sorted to a depth of ``LENGTH`` bytes, all that removal asks for.
+Equal strings have equal triggers at equal places, so the arrays hold only the suffixes that start with a trigger
+and the texts before triggers, read backwards.  They are sorted to ``LENGTH`` bytes, all that removal asks for.
 """
 
 from __future__ import annotations
@@ -133,7 +134,8 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     known = written(found.join(whole, "phrase", "left").groupBy("digest").agg(
         F.collect_set("trigger").alias("triggers"), F.collect_set(F.when(F.col("whole"), F.col("phrase"))).alias("phrases"),
         F.collect_set(F.when(F.col("speller") == F.col("digest"), F.col("phrase"))).alias("spelled")), "known-phrases")
-    spelled = map_batches(squeeze(texts, "text").join(known, "digest"), spell_phrases,
+    # A text that occurs more than once is spelled out once.
+    spelled = map_batches(squeeze(texts, "text").dropDuplicates(["digest"]).join(known, "digest"), spell_phrases,
                           "digest bigint, trigger bigint, phrase bigint, single boolean, body binary")
     runs = repeated_runs(spelled, mixed)
     marks = known.select("digest", "phrases").join(runs.groupBy("digest").agg(F.collect_list(F.struct("phrase", "first", "last")).alias("runs")), "digest", "left")
@@ -163,10 +165,9 @@ def repeated_runs(spelled: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
-    """The runs of repeated strings, from a suffix array over all phrases of one task.
+    """The runs of repeated strings, from suffix arrays over all phrases of one task.
 
-    Suffixes are ranked by their first 8 bytes.  The ranks of two or three places in a row then rank them by
-    twice or three times as many, up to ``LENGTH`` bytes.  Repeated strings have equal ranks in the end.
+    Strings are equal if their triggers stand at the same place and they agree on both sides of it.
     """
     sizes = rows["body"].str.len().to_numpy()
     # Only strings that lie within a phrase count, not those that reach into the next one.
@@ -174,26 +175,17 @@ def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     row = np.repeat(np.arange(len(rows)), counts)
     at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     strings = np.repeat(np.cumsum(sizes) - sizes, counts) + at
-    data = np.frombuffer(b"".join(rows["body"]), np.uint8)
-    keys = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        keys = keys << np.uint64(8) | data[i : i + len(keys)]
-    # As many ranks as fit into 64 bits.
-    together = 3 if len(data) <= 1 << 21 else 2
-    depth = 8
-    while depth < LENGTH:
-        rank = ranked(keys)
-        deeper = min(LENGTH, together * depth)
-        if deeper == LENGTH:
-            # A string whose beginning occurs once does not repeat, and need not be sorted any further.
-            begun_twice = np.bincount(rank)[rank[strings]] > 1
-            row, at, strings = row[begun_twice], at[begun_twice], strings[begun_twice]
-        places = strings if deeper == LENGTH else np.arange(len(rank) - (deeper - depth))
-        keys = np.zeros(len(places), np.uint64)
-        for i in range(together):
-            keys = keys << np.uint64(64 // together) | rank[places + i * (deeper - depth) // (together - 1)].astype(np.uint64)
-        depth = deeper
-    rank = ranked(keys)
+    data = b"".join(rows["body"])
+    triggers = np.concatenate([np.repeat(part.at + part.trigger, part.last - part.first + 1) for part in parse(data)])[strings]
+    places, trigger = np.unique(triggers, return_inverse=True)
+    before = triggers - strings  # bytes of each string that precede its trigger
+    most = LENGTH - TRIGGER
+    padded = np.frombuffer(bytes(most) + data + bytes(LENGTH), np.uint8)
+    depths = np.arange(most + 1)
+    left = alike(np.lib.stride_tricks.sliding_window_view(padded, most)[places][:, ::-1], depths)
+    right = alike(np.lib.stride_tricks.sliding_window_view(padded, LENGTH)[places + most], LENGTH - depths)
+    # Eight bits for the place, and 28 for each number of a suffix.
+    rank = ranked((before << 56 | left[before, trigger].astype(np.int64) << 28 | right[before, trigger]).view(np.uint64))
     repeated = (np.bincount(rank)[rank] > 1) & rows["single"].to_numpy(bool)[row]
     row, at = row[repeated], at[repeated]
     opens = np.ones(len(row), bool)
@@ -202,6 +194,18 @@ def sort_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"digest": rows["digest"].to_numpy()[row[first]], "phrase": rows["phrase"].to_numpy()[row[first]], "first": at[first], "last": at[last]})
 
 
+def alike(suffixes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """For each depth, a number for every suffix (a row of bytes) that those which begin with the same so many bytes share."""
+    suffixes = np.ascontiguousarray(suffixes)
+    order = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel())
+    suffixes = suffixes[order]
+    differ = suffixes[1:] != suffixes[:-1]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), suffixes.shape[1])
+    numbers = np.zeros((len(depths), len(order)), np.int32)
+    numbers[:, order[1:]] = np.cumsum(common < depths[:, None], axis=1, dtype=np.int32)
+    return numbers
+
+
 def ranked(keys: np.ndarray) -> np.ndarray:
     """The rank of every key among the different ones."""
     order = np.argsort(keys)
