@@ -67,6 +67,19 @@ def test_words_encoded_together_keep_their_own_ids(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [library_ids(name, text) for text in made_up]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json"])
+def test_known_words_are_not_encoded_again_for_the_signs_behind_them(name, monkeypatch):
+    encode = library_encoder(vocabulary_text(name))
+    letters = [chr(i) for i in range(0x21, 0x300)]
+    # Made up for the test: every letter and sign beside, within and behind words.
+    made_up = [f"{c} a{c} {c}a a{c}a Word{c} {c}{c}! it's{c} {c}'s" for c in letters]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(made_up)] == [library_ids(name, text) for text in made_up]
+    asked = []
+    monkeypatch.setattr(encode._encode_parts, "_encode_others", lambda parts: asked.extend(parts) or [b""] * len(parts))
+    found = encode(["so unheardofword, unheardofword?!"])[0]
+    assert asked == [] and np.frombuffer(found, "<u4").tolist() == library_ids(name, "so unheardofword, unheardofword?!")
+
+
 def test_boundaries_survive_encoding():
     rng = np.random.default_rng(3)
     for n in (1, 2, 511, 513, 3000):

@@ -11,15 +11,19 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 # Unicode's White_Space characters.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 PART = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Parts remembered per process: enough for the frequent words, and a bound on memory.
 KNOWN_PARTS = 400_000
+# A word of Latin letters that stay letters in lower case, and ASCII signs behind it.
+PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\[-`{-~]*)")
 # Between parts that are encoded as one text: a word of its own.
 GAP = " \0 "
 
@@ -39,33 +43,57 @@ def id_bytes(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
-class Parts(dict):
-    """Encoded parts by their text: those remembered, and for the rest those new in the current batch."""
-
-    new: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        return self.new[part]
-
-
 class TextEncoder:
     """Whole texts to id bytes, given a function that encodes a list of parts."""
 
     def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]) -> None:
         self._encode_parts = encode_parts
-        self._known = Parts()
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        known = self._known
         cut = [PART.findall(text) for text in texts]
-        new = list(set().union(*cut).difference(known))
-        ids = dict(zip(new, self._encode_parts(new), strict=True)) if new else {}
-        if len(known) < KNOWN_PARTS:
-            known.update(ids)
-        else:
-            known.new = ids
-        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        parts = list(chain.from_iterable(cut))
+        ids = list(map(self._known.get, parts))
+        missing = [i for i, own in enumerate(ids) if own is None]
+        if missing:
+            new = list({parts[i] for i in missing})
+            found = dict(zip(new, self._encode_parts(new), strict=True))
+            for i in missing:
+                ids[i] = found[parts[i]]
+            if len(self._known) < KNOWN_PARTS:
+                self._known.update(found)
+        return [b"".join(ids[start:end]) for start, end in pairwise(accumulate(map(len, cut), initial=0))]
+
+
+class PlainWords:
+    """Encodes parts, those that match ``PLAIN`` by the tokenizer's model alone, each word once whatever signs follow it.
+
+    Such a part needs no split pattern: the word and the signs behind it are words of their own.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode_others: Callable[[list[str]], list[bytes]]) -> None:
+        self._encode_others, self._model = encode_others, tokenizer.model
+        normalizer, cut = tokenizer.normalizer, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._letters: dict[int, str] = {}
+        for letter in map(chr, range(0x20, 0x250)):
+            if letter == " " or PLAIN.fullmatch(letter) or PLAIN.fullmatch("a" + letter):
+                normal = normalizer.normalize_str(letter) if normalizer else letter
+                self._letters[ord(letter)] = "".join(piece for piece, _ in cut(normal))
+        self._known: dict[str, bytes] = {"": b""}
+
+    def __call__(self, parts: list[str]) -> list[bytes]:
+        plain = list(map(PLAIN.fullmatch, parts))
+        others = iter(self._encode_others([part for part, found in zip(parts, plain, strict=True) if not found]))
+        return [self._word(found[1]) + self._word(found[2]) if found else next(others) for found in plain]
+
+    def _word(self, word: str) -> bytes:
+        ids = self._known.get(word)
+        if ids is None:
+            ids = id_bytes([token.id for token in self._model.tokenize(word.translate(self._letters))])
+            if len(self._known) < KNOWN_PARTS:
+                self._known[word] = ids
+        return ids
 
 
 @cache
@@ -74,8 +102,6 @@ def library_encoder(vocabulary: str) -> TextEncoder:
 
     A Python process keeps it, with the parts it knows, for all its tasks.
     """
-    from tokenizers import Tokenizer
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
@@ -86,10 +112,12 @@ def library_encoder(vocabulary: str) -> TextEncoder:
 
     mark = np.frombuffer(encode_parts([GAP])[0], "<u4")
     if len(mark) != 1 or encode_parts([" "]) != [b""]:
-        return TextEncoder(encode_parts)
+        return TextEncoder(PlainWords(tokenizer, encode_parts))
 
     def encode_joined(parts: list[str]) -> list[bytes]:
         """Where white space has no ids, parts are encoded faster as one text; the id of NUL tells where each ends."""
+        if not parts:
+            return []
         ids = encode_parts([GAP.join(["" if "\0" in part else part for part in parts])])[0]
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == mark[0]) * 4
         found = [ids[start:end] for start, end in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)]
