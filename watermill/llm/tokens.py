@@ -123,7 +123,7 @@ def library_encoder(vocabulary: str) -> TextEncoder:
         found = [ids[start:end] for start, end in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)]
         return [encode_parts([part])[0] if "\0" in part else own for part, own in zip(parts, found, strict=True)]
 
-    return TextEncoder(encode_joined)
+    return TextEncoder(PlainWords(tokenizer, encode_joined))
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
